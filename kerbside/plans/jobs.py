@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import reliability, staging, tracking
+from kerbside.operators import approximate, lookups, network, profiles, quality, reachability, reliability
+from kerbside.plans import build, ingest
 from kerbside.plans.chain import ReliabilityChain
+from kerbside.sources import landing, reference, storage
+from kerbside.sources.tables import read_table, table_path
 
 ALIGN_COLUMNS = ["bus_stop_code", "service_no", "polled_at", "cost_0", "cost_1", "cost_2", "shift"]
 SESSION_COLUMNS = [
@@ -108,3 +111,222 @@ def dim_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def journey_legs(spark: SparkSession, root: str) -> DataFrame:
     return _chain(spark, root).journey_legs
+
+
+def journey_totals(spark: SparkSession, root: str) -> DataFrame:
+    return network.journey_totals(_chain(spark, root).journey_legs)
+
+
+def commute_wait_report(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return network.commute_wait_report(c.journeys_input, c.schedule)
+
+
+# lookups
+
+
+def _lookups(spark: SparkSession, root: str):
+    c = _chain(spark, root)
+    return read_table(spark, root, "lookup_requests"), c
+
+
+def route_listing(spark: SparkSession, root: str) -> DataFrame:
+    req, c = _lookups(spark, root)
+    return lookups.route_listing(req, c.routes, c.stops)
+
+
+def direct_services(spark: SparkSession, root: str) -> DataFrame:
+    req, c = _lookups(spark, root)
+    return lookups.direct_services(req, c.routes)
+
+
+def search_stops(spark: SparkSession, root: str) -> DataFrame:
+    req, c = _lookups(spark, root)
+    return lookups.search_stops(req, c.stops)
+
+
+def answer_lookups(spark: SparkSession, root: str) -> DataFrame:
+    req, c = _lookups(spark, root)
+    return lookups.answer_lookups(
+        req,
+        lookups.route_listing(req, c.routes, c.stops),
+        lookups.direct_services(req, c.routes),
+        lookups.search_stops(req, c.stops),
+    )
+
+
+def one_transfer_connections(spark: SparkSession, root: str) -> DataFrame:
+    req, c = _lookups(spark, root)
+    return lookups.one_transfer_connections(req, c.routes)
+
+
+def stop_reachability_hops(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return reachability.stop_reachability_hops(c.snapshots.select("bus_stop_code"), c.routes)
+
+
+# quality
+
+
+def _quality_relations(c: ReliabilityChain) -> dict[str, DataFrame]:
+    return {
+        "flatten_arrivals": c.arrivals,
+        "stage_stops": c.stops,
+        "stage_routes": c.routes,
+        "stage_services": c.services,
+        "pivot_polls": c.polls,
+        "track_observations": c.observations,
+        "dim_stops": c.dim_stops,
+        "dim_routes": c.dim_routes,
+        "journey_legs": c.journey_legs,
+    }
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unique_keys_report(_quality_relations(_chain(spark, root)))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.not_null_report(_quality_relations(_chain(spark, root)))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.accepted_values_report(_quality_relations(_chain(spark, root)))
+
+
+def check_route_stop_orphans(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return quality.check_route_stop_orphans(c.routes, c.stops)
+
+
+def check_leg_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_leg_order(_chain(spark, root).journey_legs)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_quality_relations(_chain(spark, root)))
+
+
+def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.poll_gaps(read_table(spark, root, "bus_snapshots"))
+
+
+def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_completeness(read_table(spark, root, "poll_landing"))
+
+
+def check_freshness_volume(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_freshness_volume(read_table(spark, root, "bus_snapshots"))
+
+
+def reconcile_predictions(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return quality.reconcile_predictions(c.snapshots, c.arrivals)
+
+
+# profiles and approximations
+
+
+def service_daily_reliability(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return profiles.service_daily_reliability(c.calls, c.schedule)
+
+
+def stop_reliability_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return profiles.stop_reliability_scorecard(c.calls, c.predictions, c.schedule, c.arrivals)
+
+
+def ghost_bus_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.ghost_bus_hotspots(_chain(spark, root).calls)
+
+
+def crowding_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.crowding_profile(_chain(spark, root).arrivals)
+
+
+def fleet_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.fleet_profile(_chain(spark, root).arrivals)
+
+
+def eta_revision_per_call(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.eta_revision_per_call(_chain(spark, root).observations)
+
+
+def approx_eta_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_eta_error_quantiles(_chain(spark, root).predictions)
+
+
+def approx_headway_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_headway_quantiles(_chain(spark, root).schedule)
+
+
+def approx_daily_calls(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_daily_calls(_chain(spark, root).observations)
+
+
+# landing and reference sources
+
+
+def read_poll_responses(spark: SparkSession, root: str) -> DataFrame:
+    return landing.read_poll_responses(read_table(spark, root, "poll_landing"))
+
+
+def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
+    return landing.rejected_responses(read_table(spark, root, "poll_landing"))
+
+
+def _log_over(spark: SparkSession, root: str, job: str) -> tuple[landing.SnapshotLog, str]:
+    run = storage.new_run_dir(spark, job)
+    return landing.SnapshotLog(spark, table_path(root, "bus_snapshots"), f"{run}/snapshot_deltas"), run
+
+
+def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Append the valid landed responses to a snapshot log over the stored table, twice.
+
+    The second append replays the same landing and must add nothing.
+    """
+    log, _ = _log_over(spark, root, "append_snapshots")
+    valid = landing.read_poll_responses(read_table(spark, root, "poll_landing"))
+    log.append(valid, "landing-1")
+    log.append(valid, "landing-2")
+    return log.read()
+
+
+def ingest_poll_runs(spark: SparkSession, root: str) -> DataFrame:
+    log, run = _log_over(spark, root, "ingest_poll_runs")
+    return ingest.ingest_poll_runs(
+        spark, read_table(spark, root, "poll_landing"), log, f"{run}/quarantine", "landing-1"
+    ).report
+
+
+def read_dataset_pages(spark: SparkSession, root: str) -> DataFrame:
+    return reference.read_dataset_pages(read_table(spark, root, "reference_pages"))
+
+
+def replace_reference(spark: SparkSession, root: str) -> DataFrame:
+    table = reference.ReferenceTable(spark, f"{storage.new_run_dir(spark, 'replace_reference')}/reference")
+    replaced = reference.replace_reference(
+        read_table(spark, root, "reference_records"), read_table(spark, root, "reference_pages")
+    )
+    table.write_version(replaced)
+    return table.read_current()
+
+
+def load_reference_datasets(spark: SparkSession, root: str) -> DataFrame:
+    table = reference.ReferenceTable(spark, f"{storage.new_run_dir(spark, 'load_reference')}/reference")
+    return ingest.load_reference_datasets(
+        spark, read_table(spark, root, "reference_records"), read_table(spark, root, "reference_pages"), table
+    ).summary
+
+
+def reference_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reference.reference_changes(
+        read_table(spark, root, "reference_records"), read_table(spark, root, "reference_pages")
+    )
+
+
+def build_reliability_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = f"{storage.new_run_dir(spark, 'build_reliability_tables')}/tables"
+    c = _chain(spark, root)
+    return build.build_reliability_tables(spark, c.snapshots, c.reference, c.journeys_input, out).row_counts
