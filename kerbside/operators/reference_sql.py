@@ -66,14 +66,25 @@ def _closure(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
+# Relations whose statement carries working columns beyond the query's own.
+PROJECT = {
+    "align_polls": ["bus_stop_code", "service_no", "polled_at", "cost_0", "cost_1", "cost_2", "shift"],
+    "sessionize_polls": [
+        "bus_stop_code", "service_no", "polled_at", "shift", "is_new_session", "session_no", "next_poll_in_session",
+    ],
+}
+
+
 def reference_sql(name: str) -> str:
     """The full statement for ``name``, with the relations it reads inlined."""
     deps = _closure(name, [])
     body = _text(name)
+    if name in PROJECT:
+        body = f"SELECT {', '.join(PROJECT[name])} FROM (\n{body}\n) q"
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) result"
 
 
 def available() -> list[str]:
