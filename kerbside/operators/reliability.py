@@ -28,12 +28,25 @@ CALL_COLUMNS = [
 ]
 
 
+def _outcome(last_eta: F.Column, next_poll: F.Column, settings: Settings) -> tuple[F.Column, F.Column]:
+    """(outcome, arrived_at) of a call from its last ETA and the poll after its last sighting."""
+    arrived = micros_between(last_eta, next_poll) <= F.lit(settings.arrival_tolerance_us)
+    outcome = (
+        F.when(next_poll.isNull(), F.lit("unknown"))
+        .when(arrived, F.lit("arrived"))
+        .otherwise(F.lit("vanished"))
+    )
+    return outcome, F.when(next_poll.isNotNull() & arrived, last_eta)
+
+
 def bus_calls(observations: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per call, summarised by its last sighting and labelled by outcome.
 
     The last sighting's values are taken with ``max_by``, which keeps a NULL value
     rather than falling back to an earlier sighting.  No next poll means 'unknown';
-    a last ETA at most the tolerance after the next poll means 'arrived'.
+    a last ETA at most the tolerance after the next poll means 'arrived'.  The
+    grouping keys include stop and service, so the aggregate reuses the tracking
+    chain's partitioning.
     """
     def last(c: str):
         return F.max_by(F.col(c), F.col("polled_at"))
@@ -47,17 +60,8 @@ def bus_calls(observations: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         last("minutes_away").alias("last_minutes_away"),
         last("next_poll_in_session").alias("next_poll_after_last"),
     )
-    arrived = micros_between("last_eta", "next_poll_after_last") <= F.lit(settings.arrival_tolerance_us)
-    outcome = (
-        F.when(F.col("next_poll_after_last").isNull(), F.lit("unknown"))
-        .when(arrived, F.lit("arrived"))
-        .otherwise(F.lit("vanished"))
-    )
-    return calls.select(
-        *CALL_COLUMNS[:-2],
-        outcome.alias("outcome"),
-        F.when(F.col("next_poll_after_last").isNotNull() & arrived, F.col("last_eta")).alias("arrived_at"),
-    )
+    outcome, arrived_at = _outcome(F.col("last_eta"), F.col("next_poll_after_last"), settings)
+    return calls.select(*CALL_COLUMNS[:-2], outcome.alias("outcome"), arrived_at.alias("arrived_at"))
 
 
 PREDICTION_COLUMNS = [
@@ -67,17 +71,28 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def score_predictions(observations: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each prediction with its signed error (positive = the bus came later) and horizon.
+def score_predictions(observations: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each prediction with its call's outcome, its signed error (positive = the bus came
+    later) and its horizon.
 
-    The call's last sighting is ``is_ground_truth`` and is never scored, since the
-    arrival time is inferred from it.  The join keeps stop and service in its keys so
-    it reuses the (stop, service) partitioning of both sides.
+    Every prediction is graded against the same call summary ``bus_calls`` gives, but
+    the summary is taken with window aggregates over the call key rather than by
+    joining the call table back: one pass over the observations, no second copy of
+    the tracking plan, and no join whose build side could grow with the log.  The
+    call's last sighting is ``is_ground_truth`` and is never scored, since the
+    arrival time is inferred from it.
     """
-    c = calls.select(*CALL_KEY, "call_id", "outcome", "arrived_at", "last_seen_at")
-    joined = observations.join(c, [*CALL_KEY, "call_id"], "inner")
-    scored = F.col("polled_at") < F.col("last_seen_at")
-    return joined.select(
+    call = Window.partitionBy(*CALL_KEY)
+    last_seen = F.max("polled_at").over(call)
+    last_eta = F.max_by("eta", "polled_at").over(call)
+    next_poll = F.max_by("next_poll_in_session", "polled_at").over(call)
+    summarised = observations.select(
+        "*", last_seen.alias("_last_seen"), last_eta.alias("_last_eta"), next_poll.alias("_next_poll")
+    )
+    outcome, arrived_at = _outcome(F.col("_last_eta"), F.col("_next_poll"), settings)
+    graded = summarised.select("*", outcome.alias("outcome"), arrived_at.alias("arrived_at"))
+    scored = F.col("polled_at") < F.col("_last_seen")
+    return graded.select(
         "call_id",
         "polled_at",
         *KEY,
@@ -87,7 +102,7 @@ def score_predictions(observations: DataFrame, calls: DataFrame) -> DataFrame:
         "is_monitored",
         "outcome",
         "arrived_at",
-        (F.col("polled_at") == F.col("last_seen_at")).alias("is_ground_truth"),
+        (F.col("polled_at") == F.col("_last_seen")).alias("is_ground_truth"),
         F.when(scored, minutes_between("arrived_at", "eta")).alias("error_minutes"),
         horizon_of("minutes_away").alias("horizon"),
     )

@@ -78,7 +78,7 @@ def build_reliability_tables(
     t["track_observations"] = w.write("track_observations", tracking.track_observations(sessions))
     t["bus_calls"] = w.write("bus_calls", reliability.bus_calls(t["track_observations"], settings))
     t["score_predictions"] = w.write(
-        "score_predictions", reliability.score_predictions(t["track_observations"], t["bus_calls"])
+        "score_predictions", reliability.score_predictions(t["track_observations"], settings)
     )
     directions = reliability.stop_directions(t["stage_routes"])
     t["headways_vs_schedule"] = w.write(

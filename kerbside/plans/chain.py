@@ -80,6 +80,15 @@ class ReliabilityChain:
         return tracking.track_observations(self.sessions)
 
     def persist_tracking(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "ReliabilityChain":
+        """Keep the staged predictions and observations once computed.
+
+        For jobs that derive several outputs (calls, predictions, headways, GPS
+        shares) from one log: the JSON is parsed once and the tracking windows run
+        once, instead of once per output.  Lost blocks are recomputed from lineage.
+        """
+        arrivals = self.arrivals.persist(level)
+        self.__dict__["arrivals"] = arrivals
+        self.__dict__["tracking_arrivals"] = arrivals.select(*staging.TRACKING_COLUMNS)
         self.__dict__["observations"] = self.observations.persist(level)
         return self
 
@@ -90,7 +99,7 @@ class ReliabilityChain:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return reliability.score_predictions(self.observations, self.calls)
+        return reliability.score_predictions(self.observations, self.settings)
 
     @cached_property
     def headways(self) -> DataFrame:

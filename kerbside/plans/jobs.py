@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import approximate, lookups, network, profiles, quality, reachability, reliability
-from kerbside.plans import build, ingest
+from kerbside.plans import build, incremental, ingest
 from kerbside.plans.chain import ReliabilityChain
 from kerbside.sources import landing, reference, storage
 from kerbside.sources.tables import read_table, table_path
@@ -228,12 +228,12 @@ def reconcile_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_daily_reliability(spark: SparkSession, root: str) -> DataFrame:
-    c = _chain(spark, root)
+    c = _chain(spark, root).persist_tracking()
     return profiles.service_daily_reliability(c.calls, c.schedule)
 
 
 def stop_reliability_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    c = _chain(spark, root)
+    c = _chain(spark, root).persist_tracking()
     return profiles.stop_reliability_scorecard(c.calls, c.predictions, c.schedule, c.arrivals)
 
 
@@ -330,3 +330,12 @@ def build_reliability_tables(spark: SparkSession, root: str) -> DataFrame:
     out = f"{storage.new_run_dir(spark, 'build_reliability_tables')}/tables"
     c = _chain(spark, root)
     return build.build_reliability_tables(spark, c.snapshots, c.reference, c.journeys_input, out).row_counts
+
+
+def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Track the stored log, append the landed responses, then refresh only what they touch."""
+    log, run = _log_over(spark, root, "refresh_incremental")
+    state = incremental.write_state(incremental.full_state(log.read()), f"{run}/state/v1")
+    appended = log.append(landing.read_poll_responses(read_table(spark, root, "poll_landing")), "landing-1")
+    refreshed = incremental.refresh(state, appended, log.read())
+    return incremental.write_state(refreshed, f"{run}/state/v2").calls

@@ -1,19 +1,35 @@
 """Each query with a plain-SQL statement returns the same rows as that statement."""
 
+import os
+
 import pytest
 
+from conftest import data_dir
+
 from framecompare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from kerbside.operators.reference_sql import available, reference_sql
 from kerbside.plans import jobs
 
 
+# The regular small tables, and a copy with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    path = os.path.join(data_dir(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def con(tables_small):
-    return duck(tables_small)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name", available())
-def test_query_matches_sql(spark, tables_small, con, name):
-    df = getattr(jobs, name)(spark, tables_small)
+def test_query_matches_sql(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
     expected = rows_of_duck(con, reference_sql(name), df.columns)
     assert_same_rows(rows_of_spark(df), expected, name)
