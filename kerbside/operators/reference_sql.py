@@ -51,6 +51,10 @@ DEPENDS = {
     "direct_services": ["stage_routes"],
     "search_stops": ["stage_stops"],
     "read_dataset_pages": [],
+    "append_snapshots": [],
+    "ingest_poll_runs": [],
+    "replace_reference": ["read_dataset_pages"],
+    "load_reference_datasets": ["read_dataset_pages", "replace_reference"],
 }
 
 
