@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import approximate, lookups, network, profiles, quality, reachability, reliability
+from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability
 from kerbside.plans import build, incremental, ingest
 from kerbside.plans.chain import ReliabilityChain
 from kerbside.sources import landing, reference, storage
@@ -339,3 +339,17 @@ def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
     appended = log.append(landing.read_poll_responses(read_table(spark, root, "poll_landing")), "landing-1")
     refreshed = incremental.refresh(state, appended, log.read())
     return incremental.write_state(refreshed, f"{run}/state/v2").calls
+
+
+# models
+
+
+def eta_bias_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions corrected by the learned ETA bias."""
+    return models.eta_bias_model(_chain(spark, root).predictions).scored
+
+
+def ghost_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out sightings with their learned chance of vanishing."""
+    c = _chain(spark, root).persist_tracking()
+    return models.ghost_risk_model(c.observations, c.calls).scored
