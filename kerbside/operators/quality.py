@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from kerbside.functions.columns import exact_minutes, micros_between, utc_text
 from kerbside.functions.schemas import SERVICES_PROBE, SLOT_FIELDS
+from kerbside.operators import chunked
 from kerbside.operators.network import valid_leg
 from kerbside.sources.landing import response_is_valid
 from kerbside.settings import DEFAULT_SETTINGS, Settings
@@ -173,8 +174,13 @@ def _count_line(failures: DataFrame, name: str) -> DataFrame:
 def poll_gaps(snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per stop: polls, share within the on-time gap of the previous poll, longest gap."""
     polls = snapshots.select("bus_stop_code", "polled_at").distinct()
-    w = Window.partitionBy("bus_stop_code").orderBy("polled_at")
-    gaps = polls.select("bus_stop_code", micros_between("polled_at", F.lag("polled_at").over(w)).alias("gap"))
+    if settings.window_chunk_us:
+        polls = polls.withColumn(chunked.CHUNK, chunked.chunk_of("polled_at", settings.window_chunk_us))
+        prev = chunked.neighbours(polls, ["bus_stop_code"], ["polled_at"], {"_prev": "polled_at"}, {})
+    else:
+        w = Window.partitionBy("bus_stop_code").orderBy("polled_at")
+        prev = polls.select("*", F.lag("polled_at").over(w).alias("_prev"))
+    gaps = prev.select("bus_stop_code", micros_between("polled_at", "_prev").alias("gap"))
     return gaps.groupBy("bus_stop_code").agg(
         F.count(F.lit(1)).alias("n_polls"),
         F.avg(F.when(F.col("gap").isNotNull(), (F.col("gap") <= F.lit(settings.on_time_gap_us)).cast("double"))).alias(

@@ -16,6 +16,7 @@ from kerbside.functions.columns import (
     period_of,
     period_value,
 )
+from kerbside.operators import chunked
 from kerbside.settings import DEFAULT_SETTINGS, Settings
 
 KEY = ["bus_stop_code", "service_no"]
@@ -114,16 +115,31 @@ HEADWAY_COLUMNS = [
 ]
 
 
-def headways(calls: DataFrame) -> DataFrame:
+SESSION_KEY = ["bus_stop_code", "service_no", "session_no"]
+ARRIVAL_ORDER = ["arrived_at", "bus_index"]
+
+
+def _session_neighbours(df: DataFrame, lags: dict, leads: dict, settings: Settings) -> DataFrame:
+    """lag / lead within a session in arrival order, split into time chunks when configured."""
+    if settings.window_chunk_us:
+        chunkd = df.withColumn(chunked.CHUNK, chunked.chunk_of("arrived_at", settings.window_chunk_us))
+        return chunked.neighbours(chunkd, SESSION_KEY, ARRIVAL_ORDER, lags, leads).drop(chunked.CHUNK)
+    w = Window.partitionBy(*SESSION_KEY).orderBy(*ARRIVAL_ORDER)
+    return df.select(
+        "*",
+        *[F.lag(src).over(w).alias(out) for out, src in lags.items()],
+        *[F.lead(src).over(w).alias(out) for out, src in leads.items()],
+    )
+
+
+def headways(calls: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Minutes since the previous arrived bus of the same stop, service and session.
 
     Ordered by arrival time (bus index breaks ties), so a gap spans any ghost bus;
     each session's first arrival has no predecessor and gives no row.
     """
-    w = Window.partitionBy("bus_stop_code", "service_no", "session_no").orderBy("arrived_at", "bus_index")
-    arrivals = calls.where(F.col("outcome") == F.lit("arrived")).select(
-        *CALL_KEY, "arrived_at", F.lag("arrived_at").over(w).alias("previous_arrived_at")
-    )
+    arrived = calls.where(F.col("outcome") == F.lit("arrived")).select(*CALL_KEY, "arrived_at")
+    arrivals = _session_neighbours(arrived, {"previous_arrived_at": "arrived_at"}, {}, settings)
     return arrivals.where(F.col("previous_arrived_at").isNotNull()).select(
         *HEADWAY_COLUMNS[:-1],
         minutes_between("arrived_at", "previous_arrived_at").alias("headway_minutes"),
@@ -229,11 +245,12 @@ def gps_coverage(arrivals: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def bunching(schedule_rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Flag bunched buses and whether the gap after each one exceeds the timetable."""
-    w = Window.partitionBy("bus_stop_code", "service_no", "session_no").orderBy("arrived_at", "bus_index")
-    nxt = schedule_rows.select(
+    rows = schedule_rows.select(
         "bus_stop_code", "service_no", "session_no", "bus_index", "arrived_at", "headway_minutes",
-        F.lead("headway_minutes").over(w).alias("next_headway_minutes"),
-        F.lead("scheduled_max_minutes").over(w).alias("_next_schedule"),
+        "scheduled_max_minutes",
+    )
+    nxt = _session_neighbours(
+        rows, {}, {"next_headway_minutes": "headway_minutes", "_next_schedule": "scheduled_max_minutes"}, settings
     )
     return nxt.select(
         "bus_stop_code", "service_no", "session_no", "bus_index", "arrived_at", "headway_minutes",

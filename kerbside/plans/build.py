@@ -25,10 +25,6 @@ BUILD_ORDER = [
     "dim_stops", "dim_routes", "journey_legs",
 ]
 
-# Relations small enough to expose as session views straight over their files.
-LIGHT = {"stage_stops", "stage_routes", "stage_services", "dim_stops", "dim_routes", "journey_legs"}
-
-
 @dataclass
 class BuildResult:
     row_counts: DataFrame
@@ -73,7 +69,7 @@ def build_reliability_tables(
 
     chain = ReliabilityChain(snapshots, reference, journeys, settings)
     chain.__dict__["tracking_arrivals"] = t["flatten_arrivals"].select(*staging.TRACKING_COLUMNS)
-    t["pivot_polls"] = w.write("pivot_polls", chain.polls)
+    t["pivot_polls"] = w.write("pivot_polls", chain.polls.select(*tracking.POLL_COLUMNS))
     sessions = tracking.sessionize_polls(tracking.align_polls(t["pivot_polls"]), settings)
     t["track_observations"] = w.write("track_observations", tracking.track_observations(sessions))
     t["bus_calls"] = w.write("bus_calls", reliability.bus_calls(t["track_observations"], settings))
@@ -84,7 +80,7 @@ def build_reliability_tables(
     t["headways_vs_schedule"] = w.write(
         "headways_vs_schedule",
         reliability.headways_vs_schedule(
-            reliability.headways(t["bus_calls"]), directions, t["stage_services"], settings
+            reliability.headways(t["bus_calls"], settings), directions, t["stage_services"], settings
         ),
     )
     t["dim_stops"] = w.write(

@@ -65,7 +65,7 @@ class ReliabilityChain:
     # tracking
     @cached_property
     def polls(self) -> DataFrame:
-        return tracking.pivot_polls(self.tracking_arrivals)
+        return tracking.pivot_polls(self.tracking_arrivals, self.settings)
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -103,7 +103,7 @@ class ReliabilityChain:
 
     @cached_property
     def headways(self) -> DataFrame:
-        return reliability.headways(self.calls)
+        return reliability.headways(self.calls, self.settings)
 
     @cached_property
     def directions(self) -> DataFrame:

@@ -36,7 +36,7 @@ class TrackingState:
 def full_state(snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> TrackingState:
     """Tracking state computed from a whole snapshot log."""
     arrivals = staging.flatten_arrivals(snapshots, staging.TRACKING_COLUMNS)
-    sessions = tracking.sessionize_polls(tracking.align_polls(tracking.pivot_polls(arrivals)), settings)
+    sessions = tracking.sessionize_polls(tracking.align_polls(tracking.pivot_polls(arrivals, settings)), settings)
     calls = reliability.bus_calls(tracking.track_observations(sessions), settings)
     return TrackingState(sessions.select(*SESSION_STATE), calls)
 
@@ -86,7 +86,7 @@ def refresh(
     )
     # recomputed sessions continue the stored numbering
     sessions = tracking.sessionize_polls(
-        tracking.align_polls(tracking.pivot_polls(arrivals.drop("restart_session"))), settings
+        tracking.align_polls(tracking.pivot_polls(arrivals.drop("restart_session"), settings)), settings
     )
     offsets = points.select(*KEY, (F.col("restart_session") - F.lit(1)).alias("_offset"))
     sessions = sessions.join(offsets, KEY, "inner").withColumn(

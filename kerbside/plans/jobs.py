@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators import tracking
 from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability
 from kerbside.plans import build, incremental, ingest
 from kerbside.plans.chain import ReliabilityChain
@@ -19,10 +20,7 @@ ALIGN_COLUMNS = ["bus_stop_code", "service_no", "polled_at", "cost_0", "cost_1",
 SESSION_COLUMNS = [
     "bus_stop_code", "service_no", "polled_at", "shift", "is_new_session", "session_no", "next_poll_in_session",
 ]
-POLL_COLUMNS = [
-    "bus_stop_code", "service_no", "polled_at", "eta_1", "eta_2", "eta_3", "gps_1", "gps_2", "gps_3",
-    "prev_polled_at", "next_polled_at", "prev_eta_1", "prev_eta_2", "prev_eta_3",
-]
+POLL_COLUMNS = tracking.POLL_COLUMNS
 
 
 def _chain(spark: SparkSession, root: str) -> ReliabilityChain:

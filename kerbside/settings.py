@@ -24,6 +24,10 @@ class Settings:
     cadence_us: int = 5 * 60 * 1_000_000
     # A headway at most this many minutes is a bunched bus.
     bunched_minutes: float = 2.0
+    # Ordered windows over a key's history run per slice of this length, with values
+    # carried across slice boundaries, so one busy key never lands in one task.
+    # None runs each key's history as a single window.
+    window_chunk_us: int | None = 86_400 * 1_000_000
 
     @property
     def local_offset_us(self) -> int:
