@@ -32,6 +32,16 @@ SERVICE_ENTRY = T.StructType(
 # The arrival answer of one stop.
 ARRIVAL_PAYLOAD = T.StructType([T.StructField("Services", T.ArrayType(SERVICE_ENTRY))])
 
+
+def arrival_payload(slot_fields: list[str], service_fields: list[str]) -> T.StructType:
+    """The arrival answer narrowed to the named fields, so the parser builds nothing else."""
+    slot = T.StructType([f for f in BUS_SLOT.fields if f.name in slot_fields])
+    entry = T.StructType(
+        [T.StructField(n, S) for n in service_fields] + [T.StructField(f, slot) for f in SLOT_FIELDS]
+    )
+    return T.StructType([T.StructField("Services", T.ArrayType(entry))])
+
+
 # Validation view of a response body: only whether Services is an array.
 SERVICES_PROBE = T.StructType([T.StructField("Services", T.ArrayType(S))])
 

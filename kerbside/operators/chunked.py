@@ -15,6 +15,11 @@ small per-(key, chunk) summary:
 The summary has one row per key and chunk, so its own window over a key is
 small however large the key is, and joining it back moves only the summary.
 The results equal the unsplit windows exactly.
+
+Both helpers read their input twice (the rows and their summary), so they
+first materialise it once with a reliable checkpoint in the shared checkpoint
+folder; otherwise each read would recompute everything upstream.  The
+checkpoint keeps the input's partitioning, so no extra exchange follows.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.sources.storage import checkpointed
+
 CHUNK = "_chunk"
 
 
@@ -42,6 +49,7 @@ def neighbours(
     ``order`` columns must be non-null and unique within a key; ``df`` carries ``_chunk``,
     which must not decrease along ``order``.
     """
+    df = checkpointed(df)
     w = _chunk_window(keys, order)
     first = order[0]
     local = df.select(
@@ -87,6 +95,7 @@ def running(
     ``condition`` holds (for a non-decreasing sum, its value at the latest such row).
     """
     marked = marked or {}
+    df = checkpointed(df)
     w = _chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select("*", *[F.sum(e).over(w).alias(f"_ls_{out}") for out, e in sums.items()])
     local = local.select(

@@ -18,6 +18,7 @@ from kerbside.functions.schemas import (
     BUS_SERVICE_RECORD,
     BUS_STOP_RECORD,
     SLOT_FIELDS,
+    arrival_payload,
 )
 
 ARRIVAL_COLUMNS = [
@@ -30,12 +31,41 @@ ARRIVAL_COLUMNS = [
 TRACKING_COLUMNS = ["polled_at", "bus_stop_code", "service_no", "slot", "estimated_arrival", "is_monitored"]
 
 
-def _slots(snapshots: DataFrame) -> DataFrame:
+# Payload fields each staged column reads: (slot fields, service-entry fields).
+_NEEDS = {
+    "service_no": ([], ["ServiceNo"]),
+    "operator": ([], ["Operator"]),
+    "estimated_arrival": (["EstimatedArrival"], []),
+    "minutes_away": (["EstimatedArrival"], []),
+    "is_monitored": (["Monitored"], []),
+    "latitude": (["Latitude"], []),
+    "longitude": (["Longitude"], []),
+    "crowd_level": (["Load"], []),
+    "bus_type": (["Type"], []),
+    "is_wheelchair_ok": (["Feature"], []),
+    "origin_code": (["OriginCode"], []),
+    "destination_code": (["DestinationCode"], []),
+    "visit_number": (["VisitNumber"], []),
+}
+
+
+def _payload_schema(columns: list[str]):
+    if set(columns) >= set(_NEEDS):
+        return ARRIVAL_PAYLOAD
+    slot_fields, service_fields = {"EstimatedArrival"}, {"ServiceNo", "Operator"}
+    for c in columns:
+        sf, vf = _NEEDS.get(c, ([], []))
+        slot_fields.update(sf)
+        service_fields.update(vf)
+    return arrival_payload(sorted(slot_fields), sorted(service_fields))
+
+
+def _slots(snapshots: DataFrame, columns: list[str] = ARRIVAL_COLUMNS) -> DataFrame:
     """One row per (snapshot, service entry, slot) with a non-blank ETA."""
     services = snapshots.select(
         "polled_at",
         "bus_stop_code",
-        F.explode(F.from_json("payload", ARRIVAL_PAYLOAD)["Services"]).alias("svc"),
+        F.explode(F.from_json("payload", _payload_schema(columns))["Services"]).alias("svc"),
     )
     slots = services.select(
         "polled_at",
@@ -84,7 +114,7 @@ def flatten_arrivals(snapshots: DataFrame, columns: list[str] | None = None) ->
         "visit_number": blank_to_null("bus.VisitNumber").try_cast("smallint"),
     }
     wanted = columns or ARRIVAL_COLUMNS
-    return _slots(snapshots).select(*[exprs[c].alias(c) for c in wanted])
+    return _slots(snapshots, wanted).select(*[exprs[c].alias(c) for c in wanted])
 
 
 def _records(reference: DataFrame, dataset: str, schema) -> DataFrame:
