@@ -175,10 +175,9 @@ def headways_vs_schedule(
     (bounded by the route table, not by the log), so Spark broadcasts them under its
     size threshold and falls back to a shuffle join above it.
     """
-    sched = services.select(
-        "service_no", "direction",
-        "am_peak_freq_max", "am_offpeak_freq_max", "pm_peak_freq_max", "pm_offpeak_freq_max",
-    ).dropDuplicates(["service_no", "direction"])
+    # one schedule per (service, direction); repeated service records collapse (largest bound wins)
+    bounds = ["am_peak_freq_max", "am_offpeak_freq_max", "pm_peak_freq_max", "pm_offpeak_freq_max"]
+    sched = services.groupBy("service_no", "direction").agg(*[F.max(b).alias(b) for b in bounds])
     timed = (
         headway_rows.join(directions, ["service_no", "bus_stop_code"], "left")
         .join(sched, ["service_no", "direction"], "left")

@@ -21,8 +21,8 @@ p AS (
 ),
 s AS (
     SELECT service_no, direction,
-           any_value(am_peak_freq_max) AS am_peak_freq_max, any_value(am_offpeak_freq_max) AS am_offpeak_freq_max,
-           any_value(pm_peak_freq_max) AS pm_peak_freq_max, any_value(pm_offpeak_freq_max) AS pm_offpeak_freq_max
+           max(am_peak_freq_max) AS am_peak_freq_max, max(am_offpeak_freq_max) AS am_offpeak_freq_max,
+           max(pm_peak_freq_max) AS pm_peak_freq_max, max(pm_offpeak_freq_max) AS pm_offpeak_freq_max
     FROM stage_services
     GROUP BY service_no, direction
 )
