@@ -24,6 +24,25 @@ SNAPSHOT_KEY = ["bus_stop_code", "polled_at"]
 SNAPSHOT_COLUMNS = ["polled_at", "bus_stop_code", "payload"]
 
 
+def read_landed_files(spark: SparkSession, path: str, polled_at, status: int = 200) -> DataFrame:
+    """Landed per-stop response files of one poll run as landing rows.
+
+    A poller leaves one file per stop, named ``<stop code>.json``, for each run; every
+    row of the run shares the run's ``polled_at``.  Files are read whole, the stop code
+    comes from the file name, and ``landed_at`` is the file's modification time.  The
+    rows then go through the same validation as any landed response.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    name = F.col("_metadata.file_name")
+    return files.select(
+        F.lit(polled_at).cast("timestamp").alias("polled_at"),
+        F.regexp_extract(name, r"^(.*)\.json$", 1).alias("bus_stop_code"),
+        F.lit(status).cast("int").alias("http_status"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def is_json_object(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
     return F.json_object_keys(b).isNotNull()
