@@ -55,11 +55,36 @@ DEPENDS = {
     "ingest_poll_runs": [],
     "replace_reference": ["read_dataset_pages"],
     "load_reference_datasets": ["read_dataset_pages", "replace_reference"],
+    "check_unique_keys": ["stage_stops", "stage_routes", "stage_services", "flatten_arrivals", "pivot_polls",
+                          "track_observations", "dim_stops"],
+    "check_not_null": ["stage_stops", "stage_routes", "stage_services", "flatten_arrivals", "track_observations",
+                       "dim_stops", "dim_routes"],
+    "check_accepted_values": ["flatten_arrivals", "journey_legs"],
+    "quality_report": ["check_unique_keys", "check_not_null", "check_accepted_values", "check_route_stop_orphans",
+                       "check_leg_order"],
+    "snapshot_completeness": [],
+    "reconcile_predictions": ["flatten_arrivals"],
+    "answer_lookups": ["route_listing", "direct_services", "search_stops"],
+    "one_transfer_connections": ["stage_routes"],
+    "reference_changes": ["read_dataset_pages"],
+    "build_reliability_tables": ["flatten_arrivals", "stage_stops", "stage_routes", "stage_services", "pivot_polls",
+                                 "track_observations", "bus_calls", "score_predictions", "headways_vs_schedule",
+                                 "dim_stops", "dim_routes", "journey_legs"],
+}
+
+# Queries whose answer is another statement evaluated over the snapshot log after the
+# landed responses are appended (the append_snapshots statement).
+OVER_APPENDED_LOG = {
+    "refresh_incremental": "bus_calls",
+    "stream_call_outcomes": "bus_calls",
+    "stream_staged_arrivals": "flatten_arrivals",
+    "stream_snapshots": "append_snapshots",
 }
 
 
-def _text(name: str) -> str:
-    return resources.files("kerbside.operators").joinpath("sql", f"{name}.sql").read_text().strip().rstrip(";")
+def _text(name: str, log: str = "bus_snapshots") -> str:
+    text = resources.files("kerbside.operators").joinpath("sql", f"{name}.sql").read_text().strip().rstrip(";")
+    return text if log == "bus_snapshots" else text.replace("bus_snapshots", log)
 
 
 def _closure(name: str, seen: list[str]) -> list[str]:
@@ -81,18 +106,29 @@ PROJECT = {
 
 def reference_sql(name: str) -> str:
     """The full statement for ``name``, with the relations it reads inlined."""
+    if name in OVER_APPENDED_LOG:
+        target = OVER_APPENDED_LOG[name]
+        if target == "append_snapshots":
+            return _text("append_snapshots")
+        return _compose(target, log="appended_log", prefix=[("appended_log", _text("append_snapshots"))])
+    return _compose(name)
+
+
+def _compose(name: str, log: str = "bus_snapshots", prefix: list[tuple[str, str]] | None = None) -> str:
     deps = _closure(name, [])
-    body = _text(name)
+    body = _text(name, log)
     if name in PROJECT:
         body = f"SELECT {', '.join(PROJECT[name])} FROM (\n{body}\n) q"
-    if not deps:
+    parts = list(prefix or []) + [(d, _text(d, log)) for d in deps]
+    if not parts:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{text}\n)" for d, text in parts)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) result"
 
 
 def available() -> list[str]:
-    return [n for n in DEPENDS if resources.files("kerbside.operators").joinpath("sql", f"{n}.sql").is_file()]
+    files = [n for n in DEPENDS if resources.files("kerbside.operators").joinpath("sql", f"{n}.sql").is_file()]
+    return files + list(OVER_APPENDED_LOG)
 
 
 def all_sql() -> dict[str, str]:

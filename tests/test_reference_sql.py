@@ -28,7 +28,11 @@ def con(folder):
     return duck(folder)
 
 
-@pytest.mark.parametrize("name", available())
+# Streamed queries run from their own harness; their statements are checked there.
+BATCH = [n for n in available() if not n.startswith("stream_")]
+
+
+@pytest.mark.parametrize("name", BATCH)
 def test_query_matches_sql(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     expected = rows_of_duck(con, reference_sql(name), df.columns)
