@@ -142,3 +142,30 @@ def eta_revision_per_call(observations: DataFrame) -> DataFrame:
         tenths_of_minute(micros_between("last_eta", "first_eta")).alias("revision_minutes"),
         tenths_of_minute(F.coalesce("_max_step", F.lit(0))).alias("max_step_minutes"),
     )
+
+
+def excess_wait_time(schedule_rows: DataFrame) -> DataFrame:
+    """Excess waiting time per stop, service and period, the usual regularity measure for frequent services.
+
+    A rider arriving at random waits on average sum(h^2) / (2 * sum(h)) over the observed
+    headways h, which grows with irregularity even at a fixed mean headway.  The scheduled
+    wait is half the timetable's maximum gap; the excess is the difference (NULL without a
+    schedule).  ``headway_cv`` is the coefficient of variation of the headways.
+    """
+    h = F.col("headway_minutes").cast("double")
+    per = schedule_rows.groupBy("bus_stop_code", "service_no", "period").agg(
+        F.count(F.lit(1)).alias("n_headways"),
+        F.avg(h).alias("mean_headway"),
+        F.stddev_pop(h).alias("_sd"),
+        F.sum(h * h).alias("_h2"),
+        F.sum(h).alias("_h"),
+        F.avg(F.col("scheduled_max_minutes").cast("double")).alias("_sched"),
+    )
+    actual = F.when(F.col("_h") > 0, F.col("_h2") / (F.lit(2.0) * F.col("_h")))
+    return per.select(
+        "bus_stop_code", "service_no", "period", "n_headways", "mean_headway",
+        F.when(F.col("mean_headway") > 0, F.col("_sd") / F.col("mean_headway")).alias("headway_cv"),
+        actual.alias("actual_wait_minutes"),
+        (F.col("_sched") / F.lit(2.0)).alias("scheduled_wait_minutes"),
+        (actual - F.col("_sched") / F.lit(2.0)).alias("excess_wait_minutes"),
+    )

@@ -67,6 +67,7 @@ DEPENDS = {
     "answer_lookups": ["route_listing", "direct_services", "search_stops"],
     "one_transfer_connections": ["stage_routes"],
     "reference_changes": ["read_dataset_pages"],
+    "excess_wait_time": ["headways_vs_schedule"],
     "build_reliability_tables": ["flatten_arrivals", "stage_stops", "stage_routes", "stage_services", "pivot_polls",
                                  "track_observations", "bus_calls", "score_predictions", "headways_vs_schedule",
                                  "dim_stops", "dim_routes", "journey_legs"],

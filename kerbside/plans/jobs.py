@@ -351,3 +351,7 @@ def ghost_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out sightings with their learned chance of vanishing."""
     c = _chain(spark, root).persist_tracking()
     return models.ghost_risk_model(c.observations, c.calls).scored
+
+
+def excess_wait_time(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.excess_wait_time(_chain(spark, root).schedule)
