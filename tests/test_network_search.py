@@ -121,3 +121,55 @@ def test_approximate_daily_calls_close_to_exact(spark, tables_small):
     assert len(rows) == approx.count()
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert max(errors) <= 0.15
+
+
+def test_reachability_on_the_stored_network_matches_breadth_first_search(spark, tables_small):
+    from kerbside.plans import jobs
+    from kerbside.plans.chain import ReliabilityChain
+
+    got = {(r.origin, r.bus_stop_code): r.min_rides for r in jobs.stop_reachability_hops(spark, tables_small).collect()}
+    chain = ReliabilityChain.from_tables(spark, tables_small)
+    positions = lookups.stop_positions(chain.routes).collect()
+    by_route: dict = {}
+    for p in positions:
+        by_route.setdefault((p.service_no, p.direction), []).append((p.position, p.bus_stop_code))
+    downstream: dict = {}
+    for stops in by_route.values():
+        stops.sort()
+        for i, (_, x) in enumerate(stops):
+            downstream.setdefault(x, set()).update(y for _, y in stops[i + 1:])
+    origins = {r.bus_stop_code for r in chain.snapshots.select("bus_stop_code").distinct().collect()}
+    want = {}
+    for o in origins:
+        dist = {o: 0}
+        frontier = [o]
+        while frontier:
+            nxt = []
+            for x in frontier:
+                for y in downstream.get(x, ()):
+                    if y not in dist:
+                        dist[y] = dist[x] + 1
+                        nxt.append(y)
+            frontier = nxt
+        want.update({(o, y): d for y, d in dist.items() if d >= 1})
+    assert got == want
+
+
+def test_approximate_headway_quantiles_stay_within_rank_bound(spark, tables_small):
+    from kerbside.operators import approximate
+    from kerbside.plans.chain import ReliabilityChain
+
+    rows = ReliabilityChain.from_tables(spark, tables_small).schedule.persist()
+    approx = approximate.approx_headway_quantiles(rows).collect()
+    groups: dict = {}
+    for r in rows.select("service_no", "period", "headway_minutes").collect():
+        groups.setdefault((r.service_no, r.period), []).append(float(r.headway_minutes))
+    assert len(approx) == len(groups)
+    for a in approx:
+        values = sorted(groups[(a.service_no, a.period)])
+        n = len(values)
+        assert a.n_headways == n
+        for p, got in [(0.5, a.median_headway), (0.9, a.p90_headway)]:
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.01 * n + 1e-9
+    rows.unpersist()
