@@ -41,6 +41,26 @@ class ReliabilityChain:
             settings,
         )
 
+    @classmethod
+    def from_built(
+        cls, spark: SparkSession, built: str, root: str, settings: Settings = DEFAULT_SETTINGS
+    ) -> "ReliabilityChain":
+        """A chain over tables a previous build wrote under ``built``: no JSON is parsed again.
+
+        ``root`` still provides the stored snapshot log (for its newest poll time) and the
+        journey definitions.
+        """
+        chain = cls.from_tables(spark, root, settings)
+        for attr, name in [
+            ("arrivals", "flatten_arrivals"), ("stops", "stage_stops"), ("routes", "stage_routes"),
+            ("services", "stage_services"), ("observations", "track_observations"), ("calls", "bus_calls"),
+            ("predictions", "score_predictions"), ("schedule", "headways_vs_schedule"),
+            ("dim_stops", "dim_stops"), ("dim_routes", "dim_routes"), ("journey_legs", "journey_legs"),
+        ]:
+            chain.__dict__[attr] = spark.read.parquet(f"{built.rstrip('/')}/{name}")
+        chain.__dict__["tracking_arrivals"] = chain.arrivals.select(*staging.TRACKING_COLUMNS)
+        return chain
+
     # staging
     @cached_property
     def arrivals(self) -> DataFrame:

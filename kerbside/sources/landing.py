@@ -101,9 +101,12 @@ def new_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
     scan prunes by Parquet statistics (and by ``poll_date`` partitions in the
     appended batches), so the anti-join never reads the whole log.
     """
-    bounds = batch.agg(F.min("polled_at").alias("lo"), F.max("polled_at").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    near = stored.where((F.col("polled_at") >= lo) & (F.col("polled_at") <= hi)).select(*SNAPSHOT_KEY)
+    # two timestamps come back to the driver, so the range reaches the scan as literal filters
+    lo, hi = batch.agg(F.min("polled_at"), F.max("polled_at")).first()
+    if lo is None:
+        return batch.limit(0)
+    window = (F.col("polled_at") >= F.lit(lo)) & (F.col("polled_at") <= F.lit(hi))
+    near = stored.where(window).select(*SNAPSHOT_KEY)
     return batch.join(near, SNAPSHOT_KEY, "left_anti")
 
 

@@ -137,3 +137,17 @@ def test_models_beat_naive_on_held_out_rows(spark, tables_small, name):
     else:
         scored = models.ghost_risk_model(chain.observations, chain.calls).scored
         assert models.area_under_roc(scored) > 0.55
+
+
+def test_chain_over_built_tables_gives_the_same_profiles(spark, tables_small):
+    from kerbside.operators import profiles, reliability
+
+    chain = ReliabilityChain.from_tables(spark, tables_small)
+    out = f"{storage.new_run_dir(spark, 'test_built_chain')}/tables"
+    build.build_reliability_tables(spark, chain.snapshots, chain.reference, chain.journeys_input, out)
+    built = ReliabilityChain.from_built(spark, out, tables_small)
+    fresh = ReliabilityChain.from_tables(spark, tables_small)
+    for make in [lambda c: reliability.eta_error_profile(c.predictions),
+                 lambda c: profiles.service_daily_reliability(c.calls, c.schedule),
+                 lambda c: reliability.reliability_ranking(c.schedule)]:
+        assert_same_rows(rows_of_spark(make(built)), rows_of_spark(make(fresh)), "built vs fresh")
