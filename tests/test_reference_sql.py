@@ -4,8 +4,6 @@ import os
 
 import pytest
 
-from conftest import data_dir
-
 from framecompare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from kerbside.operators.reference_sql import available, reference_sql
 from kerbside.plans import jobs
@@ -17,7 +15,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request):
-    path = os.path.join(data_dir(), request.param)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} tables")
     return path
