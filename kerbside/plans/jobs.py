@@ -181,15 +181,15 @@ def _quality_relations(c: ReliabilityChain) -> dict[str, DataFrame]:
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unique_keys_report(_quality_relations(_chain(spark, root)))
+    return quality.unique_keys_report(_quality_relations(_chain(spark, root).persist_tracking()))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.not_null_report(_quality_relations(_chain(spark, root)))
+    return quality.not_null_report(_quality_relations(_chain(spark, root).persist_tracking()))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.accepted_values_report(_quality_relations(_chain(spark, root)))
+    return quality.accepted_values_report(_quality_relations(_chain(spark, root).persist_tracking()))
 
 
 def check_route_stop_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +202,7 @@ def check_leg_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(_quality_relations(_chain(spark, root)))
+    return quality.quality_report(_quality_relations(_chain(spark, root).persist_tracking()))
 
 
 def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +344,7 @@ def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def eta_bias_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions corrected by the learned ETA bias."""
-    return models.eta_bias_model(_chain(spark, root).predictions).scored
+    return models.eta_bias_model(_chain(spark, root).persist_tracking().predictions).scored
 
 
 def ghost_risk_model(spark: SparkSession, root: str) -> DataFrame:
