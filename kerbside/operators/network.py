@@ -19,15 +19,16 @@ def dim_stops(
     arrivals: DataFrame,
     snapshots: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
+    as_of=None,
 ) -> DataFrame:
     """Every staged stop with its distinct service count and a tracked flag.
 
     A stop is tracked when it had a staged prediction strictly newer than one day
-    before ``as_of``, the newest poll of the snapshot log (a scalar subquery, so
-    no wall clock and no join to a one-row table).  Both per-stop inputs are
-    aggregated before joining, so the joins see one row per stop code.
+    before ``as_of``, by default the newest poll of the snapshot log (a scalar
+    subquery, so no wall clock and no join to a one-row table).  Both per-stop
+    inputs are aggregated before joining, so the joins see one row per stop code.
     """
-    as_of = snapshots.select(F.max("polled_at")).scalar()
+    as_of = snapshots.select(F.max("polled_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     n_services = (
         routes.where(F.col("bus_stop_code").isNotNull())
         .groupBy("bus_stop_code")

@@ -206,9 +206,15 @@ def snapshot_completeness(landing: DataFrame) -> DataFrame:
     )
 
 
-def check_freshness_volume(snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per stop: age of the newest poll at ``as_of`` and polls against the expected cadence."""
-    as_of = snapshots.select(F.max("polled_at")).scalar()
+def check_freshness_volume(
+    snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS, as_of=None
+) -> DataFrame:
+    """Per stop: age of the newest poll at ``as_of`` and polls against the expected cadence.
+
+    ``as_of`` defaults to the newest poll of the log (never the wall clock), so a rerun
+    over the same log gives the same answer; pass an instant to measure staleness now.
+    """
+    as_of = snapshots.select(F.max("polled_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     per_stop = snapshots.groupBy("bus_stop_code").agg(
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("newest_polled_at"),

@@ -204,11 +204,11 @@ def exact_percentile(c: str, p: float):
     return F.percentile(F.col(c).cast("double"), F.lit(p))
 
 
-def eta_error_profile(predictions: DataFrame) -> DataFrame:
-    """Per horizon: how many predictions were scored and the p10, median and p90 error."""
+def eta_error_profile(predictions: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per horizon (or any grouping): scored predictions and the p10, median and p90 error."""
     return (
         predictions.where(F.col("error_minutes").isNotNull())
-        .groupBy("horizon")
+        .groupBy(*(by or ["horizon"]))
         .agg(
             F.count(F.lit(1)).alias("n_scored"),
             exact_percentile("error_minutes", 0.1).alias("p10"),
