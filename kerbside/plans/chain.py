@@ -50,6 +50,8 @@ class ReliabilityChain:
         ``root`` still provides the stored snapshot log (for its newest poll time) and the
         journey definitions.
         """
+        from kerbside.plans.build import read_built
+
         chain = cls.from_tables(spark, root, settings)
         for attr, name in [
             ("arrivals", "flatten_arrivals"), ("stops", "stage_stops"), ("routes", "stage_routes"),
@@ -57,7 +59,7 @@ class ReliabilityChain:
             ("predictions", "score_predictions"), ("schedule", "headways_vs_schedule"),
             ("dim_stops", "dim_stops"), ("dim_routes", "dim_routes"), ("journey_legs", "journey_legs"),
         ]:
-            chain.__dict__[attr] = spark.read.parquet(f"{built.rstrip('/')}/{name}")
+            chain.__dict__[attr] = read_built(spark, f"{built.rstrip('/')}/{name}")
         chain.__dict__["tracking_arrivals"] = chain.arrivals.select(*staging.TRACKING_COLUMNS)
         return chain
 

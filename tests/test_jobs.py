@@ -122,7 +122,7 @@ def test_build_writes_every_relation(spark, tables_small):
     counts = {r.relation: r.n_rows for r in result.row_counts.collect()}
     assert set(counts) == set(build.BUILD_ORDER)
     assert counts["track_observations"] == counts["score_predictions"] == counts["flatten_arrivals"]
-    assert counts["bus_calls"] == spark.read.parquet(result.paths["track_observations"]).select("call_id").distinct().count()
+    assert counts["bus_calls"] == build.read_built(spark, result.paths["track_observations"]).select("call_id").distinct().count()
     has_error = result.quality.where(F.col("status") == "error").count() > 0
     assert result.failed == has_error
 
