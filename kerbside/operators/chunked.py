@@ -86,6 +86,7 @@ def running(
     order: list[str],
     sums: dict[str, Column],
     marked: dict[str, tuple[str, Column]] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add running sums over each key's history, computed per chunk with carried offsets.
 
@@ -93,9 +94,11 @@ def running(
     to the current one.  ``marked`` maps an output name to ``(sum_name, condition)``:
     the running maximum of the finished sum ``sum_name`` over the rows where
     ``condition`` holds (for a non-decreasing sum, its value at the latest such row).
+    ``materialize=False`` skips the checkpoint when ``df`` is already cheap to read twice.
     """
     marked = marked or {}
-    df = checkpointed(df)
+    if materialize:
+        df = checkpointed(df)
     w = _chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select("*", *[F.sum(e).over(w).alias(f"_ls_{out}") for out, e in sums.items()])
     local = local.select(
