@@ -18,8 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.columns import wall_clock
 from kerbside.operators import reliability, staging, tracking
 from kerbside.settings import DEFAULT_SETTINGS, Settings
+from kerbside.sources.storage import checkpointed
 
 KEY = ["bus_stop_code", "service_no"]
 SESSION_STATE = ["bus_stop_code", "service_no", "polled_at", "session_no", "is_new_session"]
@@ -59,7 +61,8 @@ def restart_points(state: TrackingState, new_snapshots: DataFrame) -> DataFrame:
         .select(*KEY, F.col("polled_at").alias("restart_at"), "restart_session")
     )
     return touched.join(starts, KEY, "left").select(
-        *KEY, "restart_at", F.coalesce("restart_session", F.lit(1)).cast("long").alias("restart_session")
+        *KEY, "restart_at", "t_new",
+        F.coalesce("restart_session", F.lit(1)).cast("long").alias("restart_session"),
     )
 
 
@@ -68,21 +71,23 @@ def refresh(
     new_snapshots: DataFrame,
     log: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
+    points: DataFrame | None = None,
 ) -> TrackingState:
     """The tracking state after ``new_snapshots`` joined ``log`` (which already holds them).
 
     Only the touched keys' snapshots from their restart points are parsed again; the
     scan of the log is narrowed to polls at or after the earliest restart point.
     """
-    points = restart_points(state, new_snapshots)
-    earliest = points.agg(F.min(F.coalesce("restart_at", F.lit("1970-01-01").cast("timestamp")))).scalar()
+    points = restart_points(state, new_snapshots) if points is None else points
+    # a key with no stored poll before its new ones has nothing earlier to re-read
+    earliest = points.agg(F.min(F.coalesce("restart_at", "t_new"))).scalar()
     stops = points.select("bus_stop_code").distinct()
     window = log.where(F.col("polled_at") >= earliest).join(stops, "bus_stop_code", "left_semi")
     arrivals = (
         staging.flatten_arrivals(window, staging.TRACKING_COLUMNS)
         .join(points, KEY, "inner")
         .where(F.col("restart_at").isNull() | (F.col("polled_at") >= F.col("restart_at")))
-        .drop("restart_at")
+        .drop("restart_at", "t_new")
     )
     # recomputed sessions continue the stored numbering
     sessions = tracking.sessionize_polls(
@@ -114,3 +119,72 @@ def write_state(state: TrackingState, path: str) -> TrackingState:
     state.calls.write.mode("errorifexists").parquet(f"{path}/calls")
     spark = state.calls.sparkSession
     return TrackingState(spark.read.parquet(f"{path}/sessions"), spark.read.parquet(f"{path}/calls"))
+
+
+# Partition column of the stored state: the UTC date of a session row's poll, and of a
+# call's first sighting.  A refresh only rewrites the dates at or after its earliest
+# restart point.
+STATE_DAY = "state_day"
+
+
+def _day(ts: str) -> F.Column:
+    return F.to_date(wall_clock(ts, 0))
+
+
+def write_partitioned_state(state: TrackingState, path: str) -> None:
+    """Write a whole state, partitioned by date, as the starting point of in-place refreshes."""
+    state.sessions.withColumn(STATE_DAY, _day("polled_at")).write.mode("errorifexists").partitionBy(
+        STATE_DAY
+    ).parquet(f"{path}/sessions")
+    state.calls.withColumn(STATE_DAY, _day("first_seen_at")).write.mode("errorifexists").partitionBy(
+        STATE_DAY
+    ).parquet(f"{path}/calls")
+
+
+def read_partitioned_state(spark, path: str) -> TrackingState:
+    return TrackingState(
+        spark.read.parquet(f"{path}/sessions").drop(STATE_DAY),
+        spark.read.parquet(f"{path}/calls").drop(STATE_DAY),
+    )
+
+
+def refresh_in_place(
+    spark, path: str, new_snapshots: DataFrame, log: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> TrackingState:
+    """Refresh the state stored under ``path`` for ``new_snapshots``, rewriting only recent dates.
+
+    Every changed session starts at or after its key's restart point, so only the date
+    partitions from the earliest restart date on are rewritten (dynamic partition
+    overwrite); older dates are neither read for rewriting nor written.  Replaying the
+    same snapshots gives the same state, so a retried micro-batch converges.
+    """
+    sessions_all = spark.read.parquet(f"{path}/sessions")
+    calls_all = spark.read.parquet(f"{path}/calls")
+    state = TrackingState(sessions_all.drop(STATE_DAY), calls_all.drop(STATE_DAY))
+    points = restart_points(state, new_snapshots)
+    first, any_touched = points.select(F.min(F.coalesce("restart_at", "t_new")), F.count(F.lit(1))).first()
+    if not any_touched:
+        return read_partitioned_state(spark, path)
+    first_day = first
+    cutoff = F.to_date(wall_clock(F.lit(first_day).cast("timestamp"), 0))
+    recent = TrackingState(
+        sessions_all.where(F.col(STATE_DAY) >= cutoff).drop(STATE_DAY),
+        calls_all.where(F.col(STATE_DAY) >= cutoff).drop(STATE_DAY),
+    )
+    # restart points come from the whole state; only the recent dates are replaced.  Both
+    # outputs are materialised before either write, since each write replaces files the
+    # other's plan reads.
+    refreshed = refresh(TrackingState(recent.sessions, recent.calls), new_snapshots, log, settings, points=points)
+    outputs = [
+        ("sessions", checkpointed(refreshed.sessions), "polled_at"),
+        ("calls", checkpointed(refreshed.calls), "first_seen_at"),
+    ]
+    for name, df, ts in outputs:
+        (
+            df.withColumn(STATE_DAY, _day(ts))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(STATE_DAY)
+            .parquet(f"{path}/{name}")
+        )
+    return read_partitioned_state(spark, path)

@@ -333,10 +333,9 @@ def build_reliability_tables(spark: SparkSession, root: str) -> DataFrame:
 def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Track the stored log, append the landed responses, then refresh only what they touch."""
     log, run = _log_over(spark, root, "refresh_incremental")
-    state = incremental.write_state(incremental.full_state(log.read()), f"{run}/state/v1")
+    incremental.write_partitioned_state(incremental.full_state(log.read()), f"{run}/state")
     appended = log.append(landing.read_poll_responses(read_table(spark, root, "poll_landing")), "landing-1")
-    refreshed = incremental.refresh(state, appended, log.read())
-    return incremental.write_state(refreshed, f"{run}/state/v2").calls
+    return incremental.refresh_in_place(spark, f"{run}/state", appended, log.read()).calls
 
 
 # models

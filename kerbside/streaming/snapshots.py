@@ -4,9 +4,11 @@ Landed poll responses are read as a file stream with a declared schema.  Each
 micro-batch is validated (rejects go to a quarantine table), its new keys are
 appended to the snapshot log, the appended snapshots are staged, and the
 tracked calls are refreshed for the keys the batch touched.  Every write of a
-micro-batch goes to that batch's own partition or version, so when Spark
-replays a batch after a failure it replaces its own output instead of adding
-to it; the stored-row-wins append means no key is ever written twice.
+micro-batch goes to that batch's own partition, so when Spark replays a batch
+after a failure it replaces its own output instead of adding to it; the
+stored-row-wins append means no key is ever written twice.  The call state is
+partitioned by date and each batch rewrites only the dates from its earliest
+restart point on; replaying a batch recomputes the same state.
 Progress lives in the stream's checkpoint folder, so a restarted job resumes
 where it stopped.  There is no watermark: a response landing hours late is
 still appended when its key is new.
@@ -65,28 +67,12 @@ class SnapshotStream:
         self.track_calls = track_calls
         self.settings = settings
 
-    # state of the tracked calls: one complete version per batch, current = newest commit
-    def _commits(self) -> DataFrame | None:
+    def _has_state(self) -> bool:
         try:
-            return self.spark.read.schema("version long").json(f"{self.state_root}/commits")
+            self.spark.read.parquet(f"{self.state_root}/calls").limit(1).collect()
+            return True
         except Exception:
-            return None
-
-    def _current_version(self) -> int | None:
-        commits = self._commits()
-        return None if commits is None else commits.agg(F.max("version")).collect()[0][0]
-
-    def _state(self, version: int) -> incremental.TrackingState:
-        path = f"{self.state_root}/v={version}"
-        return incremental.TrackingState(
-            self.spark.read.parquet(f"{path}/sessions"), self.spark.read.parquet(f"{path}/calls")
-        )
-
-    def _commit_state(self, state: incremental.TrackingState, version: int) -> None:
-        path = f"{self.state_root}/v={version}"
-        state.sessions.write.mode("overwrite").parquet(f"{path}/sessions")
-        state.calls.write.mode("overwrite").parquet(f"{path}/calls")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").json(f"{self.state_root}/commits")
+            return False
 
     def prepare(self) -> None:
         """Stage and track the base log once, before the first micro-batch."""
@@ -98,8 +84,8 @@ class SnapshotStream:
                 staged_base = False
             if not staged_base:
                 _write_batch_partition(staging.flatten_arrivals(self.log.read()), self.staged, "base")
-        if self.track_calls and self._current_version() is None:
-            self._commit_state(incremental.full_state(self.log.read(), self.settings), -1)
+        if self.track_calls and not self._has_state():
+            incremental.write_partitioned_state(incremental.full_state(self.log.read(), self.settings), self.state_root)
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
         batch = f"stream-{batch_id:012d}"
@@ -118,15 +104,9 @@ class SnapshotStream:
         if self.stage:
             _write_batch_partition(staging.flatten_arrivals(appended), self.staged, batch)
         if self.track_calls:
-            previous = self._latest_before(batch_id)
-            state = incremental.refresh(self._state(previous), appended, self.log.read(), self.settings)
-            self._commit_state(state, batch_id)
+            incremental.refresh_in_place(self.spark, self.state_root, appended, self.log.read(), self.settings)
         classified.unpersist()
 
-    def _latest_before(self, batch_id: int) -> int:
-        commits = self._commits()
-        return commits.where(F.col("version") < batch_id).agg(F.max("version")).collect()[0][0]
-
     def start(self, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
         self.prepare()
         reader = self.spark.readStream.schema(POLL_LANDING)
@@ -150,7 +130,7 @@ class SnapshotStream:
         return self.spark.read.parquet(self.staged).drop("batch")
 
     def calls(self) -> DataFrame:
-        return self._state(self._current_version()).calls
+        return incremental.read_partitioned_state(self.spark, self.state_root).calls
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine).drop("batch")

@@ -48,3 +48,26 @@ def test_refresh_with_a_late_poll_in_the_middle(spark, tables_small):
 def test_refresh_job_runs(spark, tables_small):
     out = jobs.refresh_incremental(spark, tables_small)
     assert out.count() > 0
+
+
+def test_in_place_refresh_rewrites_recent_dates_and_equals_full_rebuild(spark, tables_small):
+    snaps = read_table(spark, tables_small, "bus_snapshots")
+    from pyspark.sql import functions as F
+
+    # Hold back the last two hours of polls and every seventh earlier poll; land them later.
+    last = snaps.agg(F.max("polled_at")).first()[0]
+    import datetime as dt
+
+    late_cut = last - dt.timedelta(hours=2)
+    held = (F.col("polled_at") > F.lit(late_cut)) | (F.hash("bus_stop_code", "polled_at") % 7 == 0)
+    run = storage.new_run_dir(spark, "test_in_place")
+    snaps.where(~held).write.parquet(f"{run}/base")
+    log = landing.SnapshotLog(spark, f"{run}/base", f"{run}/deltas")
+    incremental.write_partitioned_state(incremental.full_state(log.read()), f"{run}/state")
+    late = snaps.where(held).withColumn("landed_at", F.col("polled_at") + F.expr("INTERVAL 90 MINUTES"))
+    appended = log.append(late, "late")
+    state = incremental.refresh_in_place(spark, f"{run}/state", appended, log.read())
+    full = _full_calls(log.read())
+    assert_same_rows(rows_of_spark(state.calls.select(*full.columns)), rows_of_spark(full), "in-place calls")
+    again = incremental.refresh_in_place(spark, f"{run}/state", appended, log.read())
+    assert_same_rows(rows_of_spark(again.calls.select(*full.columns)), rows_of_spark(full), "replayed refresh")
