@@ -43,19 +43,18 @@ def full_state(snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> T
     return TrackingState(sessions.select(*SESSION_STATE), calls)
 
 
-def restart_points(state: TrackingState, new_snapshots: DataFrame) -> DataFrame:
-    """Per touched key: where recomputation starts and the session-number offset.
-
-    ``restart_at`` is the first poll of the stored session holding the last stored
-    poll before the key's earliest new poll (NULL: recompute the key's whole
-    history); ``restart_session`` is that session's number (1 when NULL).
-    """
+def touched_keys(new_snapshots: DataFrame) -> DataFrame:
+    """(stop, service) keys with staged predictions in ``new_snapshots`` and their earliest new poll."""
     fresh = staging.flatten_arrivals(new_snapshots, ["bus_stop_code", "service_no", "polled_at"])
-    touched = fresh.groupBy(*KEY).agg(F.min("polled_at").alias("t_new"))
-    before = state.sessions.join(touched, KEY, "inner").where(F.col("polled_at") < F.col("t_new"))
+    return fresh.groupBy(*KEY).agg(F.min("polled_at").alias("t_new"))
+
+
+def restart_points_for(sessions: DataFrame, touched: DataFrame) -> DataFrame:
+    """Restart points of ``touched`` keys, looked up in ``sessions`` (see ``restart_points``)."""
+    before = sessions.join(touched, KEY, "inner").where(F.col("polled_at") < F.col("t_new"))
     last_before = before.groupBy(*KEY).agg(F.max_by("session_no", "polled_at").alias("restart_session"))
     starts = (
-        state.sessions.where(F.col("is_new_session"))
+        sessions.where(F.col("is_new_session"))
         .join(last_before, KEY, "inner")
         .where(F.col("session_no") == F.col("restart_session"))
         .select(*KEY, F.col("polled_at").alias("restart_at"), "restart_session")
@@ -66,6 +65,30 @@ def restart_points(state: TrackingState, new_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def restart_points(state: TrackingState, new_snapshots: DataFrame) -> DataFrame:
+    """Per touched key: where recomputation starts and the session-number offset.
+
+    ``restart_at`` is the first poll of the stored session holding the last stored
+    poll before the key's earliest new poll (NULL: recompute the key's whole
+    history); ``restart_session`` is that session's number (1 when NULL).
+    """
+    return restart_points_for(state.sessions, touched_keys(new_snapshots))
+
+
+def key_summary(sessions: DataFrame) -> DataFrame:
+    """Per key: its newest poll, that poll's session number and the session's first poll."""
+    last = sessions.groupBy(*KEY).agg(
+        F.max("polled_at").alias("last_polled_at"),
+        F.max_by("session_no", "polled_at").alias("last_session_no"),
+    )
+    starts = sessions.where(F.col("is_new_session")).select(
+        *KEY, F.col("session_no").alias("last_session_no"), F.col("polled_at").alias("last_session_start")
+    )
+    return last.join(starts, [*KEY, "last_session_no"], "left").select(
+        *KEY, "last_polled_at", "last_session_no", "last_session_start"
+    )
+
+
 def refresh(
     state: TrackingState,
     new_snapshots: DataFrame,
@@ -79,10 +102,11 @@ def refresh(
     scan of the log is narrowed to polls at or after the earliest restart point.
     """
     points = restart_points(state, new_snapshots) if points is None else points
-    # a key with no stored poll before its new ones has nothing earlier to re-read
-    earliest = points.agg(F.min(F.coalesce("restart_at", "t_new"))).scalar()
+    # a key with no stored poll before its new ones has nothing earlier to re-read; the
+    # bound comes back as a literal so the log scan can prune by it
+    earliest = points.agg(F.min(F.coalesce("restart_at", "t_new"))).first()[0]
     stops = points.select("bus_stop_code").distinct()
-    window = log.where(F.col("polled_at") >= earliest).join(stops, "bus_stop_code", "left_semi")
+    window = log.where(F.col("polled_at") >= F.lit(earliest)).join(stops, "bus_stop_code", "left_semi")
     arrivals = (
         staging.flatten_arrivals(window, staging.TRACKING_COLUMNS)
         .join(points, KEY, "inner")
@@ -131,8 +155,17 @@ def _day(ts: str) -> F.Column:
     return F.to_date(wall_clock(ts, 0))
 
 
+# How far back a late poll's restart point is first looked for before the whole history.
+LATE_LOOKBACK_DAYS = 2
+
+
 def write_partitioned_state(state: TrackingState, path: str) -> None:
-    """Write a whole state, partitioned by date, as the starting point of in-place refreshes."""
+    """Write a whole state, partitioned by date, as the starting point of in-place refreshes.
+
+    Besides sessions and calls, a small per-key summary (newest poll, its session and the
+    session's start) lets a refresh find restart points without scanning the sessions.
+    """
+    key_summary(state.sessions).write.mode("errorifexists").parquet(f"{path}/keys")
     state.sessions.withColumn(STATE_DAY, _day("polled_at")).write.mode("errorifexists").partitionBy(
         STATE_DAY
     ).parquet(f"{path}/sessions")
@@ -160,12 +193,32 @@ def refresh_in_place(
     """
     sessions_all = spark.read.parquet(f"{path}/sessions")
     calls_all = spark.read.parquet(f"{path}/calls")
-    state = TrackingState(sessions_all.drop(STATE_DAY), calls_all.drop(STATE_DAY))
-    points = restart_points(state, new_snapshots)
-    first, any_touched = points.select(F.min(F.coalesce("restart_at", "t_new")), F.count(F.lit(1))).first()
-    if not any_touched:
+    try:
+        keys = checkpointed(spark.read.parquet(f"{path}/keys"))
+    except Exception:
+        # the summary is derived data: rebuild it from the sessions when it is missing
+        keys = checkpointed(key_summary(sessions_all.drop(STATE_DAY)))
+    touched = checkpointed(touched_keys(new_snapshots).join(keys, KEY, "left"))
+    if touched.limit(1).count() == 0:
         return read_partitioned_state(spark, path)
-    first_day = first
+    # in order (the usual case): the restart session is the key's newest one, from the summary
+    in_order = touched.where(F.col("last_polled_at").isNull() | (F.col("t_new") > F.col("last_polled_at"))).select(
+        *KEY, F.col("last_session_start").alias("restart_at"), "t_new",
+        F.coalesce("last_session_no", F.lit(1)).cast("long").alias("restart_session"),
+    )
+    late = touched.where(F.col("t_new") <= F.col("last_polled_at")).select(*KEY, "t_new")
+    points = in_order
+    first_late = late.select(F.min("t_new")).first()[0]
+    if first_late is not None:
+        # late polls: look back a few recent dates first, then the whole history for the rest
+        horizon = F.date_sub(F.to_date(wall_clock(F.lit(first_late).cast("timestamp"), 0)), LATE_LOOKBACK_DAYS)
+        recent_sessions = sessions_all.where(F.col(STATE_DAY) >= horizon).drop(STATE_DAY)
+        near = checkpointed(restart_points_for(recent_sessions, late))
+        unresolved = near.where(F.col("restart_at").isNull()).select(*KEY, "t_new")
+        far = restart_points_for(sessions_all.drop(STATE_DAY), unresolved)
+        points = points.unionByName(near.where(F.col("restart_at").isNotNull())).unionByName(far)
+    points = checkpointed(points)
+    first_day = points.select(F.min(F.coalesce("restart_at", "t_new"))).first()[0]
     cutoff = F.to_date(wall_clock(F.lit(first_day).cast("timestamp"), 0))
     recent = TrackingState(
         sessions_all.where(F.col(STATE_DAY) >= cutoff).drop(STATE_DAY),
@@ -175,10 +228,17 @@ def refresh_in_place(
     # outputs are materialised before either write, since each write replaces files the
     # other's plan reads.
     refreshed = refresh(TrackingState(recent.sessions, recent.calls), new_snapshots, log, settings, points=points)
+    new_sessions = checkpointed(refreshed.sessions)
     outputs = [
-        ("sessions", checkpointed(refreshed.sessions), "polled_at"),
+        ("sessions", new_sessions, "polled_at"),
         ("calls", checkpointed(refreshed.calls), "first_seen_at"),
     ]
+    # touched keys get a new summary from their recomputed sessions; others keep theirs
+    touched_sessions = new_sessions.join(points.select(*KEY), KEY, "left_semi")
+    new_keys = checkpointed(
+        keys.join(points.select(*KEY), KEY, "left_anti").unionByName(key_summary(touched_sessions))
+    )
+    new_keys.write.mode("overwrite").parquet(f"{path}/keys")
     for name, df, ts in outputs:
         (
             df.withColumn(STATE_DAY, _day(ts))

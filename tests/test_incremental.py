@@ -1,5 +1,7 @@
 """An incremental refresh equals a full rebuild over the appended log."""
 
+import pytest
+
 from framecompare import assert_same_rows, rows_of_spark
 from kerbside.operators import reliability, staging, tracking
 from kerbside.plans import incremental, jobs
@@ -50,17 +52,21 @@ def test_refresh_job_runs(spark, tables_small):
     assert out.count() > 0
 
 
-def test_in_place_refresh_rewrites_recent_dates_and_equals_full_rebuild(spark, tables_small):
+@pytest.mark.parametrize("late_too", [False, True])
+def test_in_place_refresh_rewrites_recent_dates_and_equals_full_rebuild(spark, tables_small, late_too):
     snaps = read_table(spark, tables_small, "bus_snapshots")
     from pyspark.sql import functions as F
 
-    # Hold back the last two hours of polls and every seventh earlier poll; land them later.
+    # Hold back the last two hours of polls (in order), and optionally every seventh earlier
+    # poll too (late); land them afterwards.
     last = snaps.agg(F.max("polled_at")).first()[0]
     import datetime as dt
 
     late_cut = last - dt.timedelta(hours=2)
-    held = (F.col("polled_at") > F.lit(late_cut)) | (F.hash("bus_stop_code", "polled_at") % 7 == 0)
-    run = storage.new_run_dir(spark, "test_in_place")
+    held = F.col("polled_at") > F.lit(late_cut)
+    if late_too:
+        held = held | (F.hash("bus_stop_code", "polled_at") % 7 == 0)
+    run = storage.new_run_dir(spark, f"test_in_place_{late_too}")
     snaps.where(~held).write.parquet(f"{run}/base")
     log = landing.SnapshotLog(spark, f"{run}/base", f"{run}/deltas")
     incremental.write_partitioned_state(incremental.full_state(log.read()), f"{run}/state")
