@@ -182,14 +182,16 @@ def read_partitioned_state(spark, path: str) -> TrackingState:
 
 
 def refresh_in_place(
-    spark, path: str, new_snapshots: DataFrame, log: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    spark, path: str, new_snapshots: DataFrame, log, settings: Settings = DEFAULT_SETTINGS
 ) -> TrackingState:
     """Refresh the state stored under ``path`` for ``new_snapshots``, rewriting only recent dates.
 
     Every changed session starts at or after its key's restart point, so only the date
     partitions from the earliest restart date on are rewritten (dynamic partition
     overwrite); older dates are neither read for rewriting nor written.  Replaying the
-    same snapshots gives the same state, so a retried micro-batch converges.
+    same snapshots gives the same state, so a retried micro-batch converges.  ``log`` is the
+    snapshot log holding the new snapshots, as a ``SnapshotLog`` (read from the restart
+    point on) or a DataFrame.
     """
     sessions_all = spark.read.parquet(f"{path}/sessions")
     calls_all = spark.read.parquet(f"{path}/calls")
@@ -227,6 +229,9 @@ def refresh_in_place(
     # restart points come from the whole state; only the recent dates are replaced.  Both
     # outputs are materialised before either write, since each write replaces files the
     # other's plan reads.
+    if hasattr(log, "read"):
+        # a SnapshotLog: read only the polls from the earliest restart point on
+        log = log.read(since=first_day)
     refreshed = refresh(TrackingState(recent.sessions, recent.calls), new_snapshots, log, settings, points=points)
     new_sessions = checkpointed(refreshed.sessions)
     outputs = [

@@ -335,7 +335,7 @@ def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
     log, run = _log_over(spark, root, "refresh_incremental")
     incremental.write_partitioned_state(incremental.full_state(log.read()), f"{run}/state")
     appended = log.append(landing.read_poll_responses(read_table(spark, root, "poll_landing")), "landing-1")
-    return incremental.refresh_in_place(spark, f"{run}/state", appended, log.read()).calls
+    return incremental.refresh_in_place(spark, f"{run}/state", appended, log).calls
 
 
 # models

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.columns import wall_clock
 from kerbside.functions.schemas import BUS_SNAPSHOTS, SERVICES_PROBE
 from kerbside.sources.storage import write_table
 
@@ -137,14 +138,23 @@ class SnapshotLog:
             "polled_at timestamp, bus_stop_code string, payload string, batch string, poll_date date"
         ).parquet(self.deltas)
 
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """Every stored row (base and appended batches)."""
+    def read(self, exclude_batch: str | None = None, since=None) -> DataFrame:
+        """Every stored row (base and appended batches), optionally only polls at or after ``since``.
+
+        ``since`` prunes the appended batches by their ``poll_date`` partitions and the base
+        table by Parquet statistics.
+        """
         d = self._delta_rows()
         if exclude_batch is not None:
             d = d.where(F.col("batch") != F.lit(exclude_batch))
+        base = self.spark.read.schema(BUS_SNAPSHOTS).parquet(self.base) if self.base else None
+        if since is not None:
+            bound = F.lit(since).cast("timestamp")
+            d = d.where((F.col("poll_date") >= F.to_date(wall_clock(bound, 0))) & (F.col("polled_at") >= bound))
+            base = base.where(F.col("polled_at") >= bound) if base is not None else None
         rows = d.select(*SNAPSHOT_COLUMNS)
-        if self.base:
-            rows = self.spark.read.schema(BUS_SNAPSHOTS).parquet(self.base).select(*SNAPSHOT_COLUMNS).unionByName(rows)
+        if base is not None:
+            rows = base.select(*SNAPSHOT_COLUMNS).unionByName(rows)
         return rows
 
     def batch(self, batch_id: str) -> DataFrame:
@@ -162,7 +172,7 @@ class SnapshotLog:
             fresh.select(
                 *SNAPSHOT_COLUMNS,
                 F.lit(batch_id).alias("batch"),
-                F.to_date(F.col("polled_at")).alias("poll_date"),
+                F.to_date(wall_clock("polled_at", 0)).alias("poll_date"),
             )
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

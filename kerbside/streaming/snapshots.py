@@ -104,7 +104,7 @@ class SnapshotStream:
         if self.stage:
             _write_batch_partition(staging.flatten_arrivals(appended), self.staged, batch)
         if self.track_calls:
-            incremental.refresh_in_place(self.spark, self.state_root, appended, self.log.read(), self.settings)
+            incremental.refresh_in_place(self.spark, self.state_root, appended, self.log, self.settings)
         classified.unpersist()
 
     def start(self, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:

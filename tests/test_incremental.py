@@ -72,7 +72,7 @@ def test_in_place_refresh_rewrites_recent_dates_and_equals_full_rebuild(spark, t
     incremental.write_partitioned_state(incremental.full_state(log.read()), f"{run}/state")
     late = snaps.where(held).withColumn("landed_at", F.col("polled_at") + F.expr("INTERVAL 90 MINUTES"))
     appended = log.append(late, "late")
-    state = incremental.refresh_in_place(spark, f"{run}/state", appended, log.read())
+    state = incremental.refresh_in_place(spark, f"{run}/state", appended, log)
     full = _full_calls(log.read())
     assert_same_rows(rows_of_spark(state.calls.select(*full.columns)), rows_of_spark(full), "in-place calls")
     again = incremental.refresh_in_place(spark, f"{run}/state", appended, log.read())
