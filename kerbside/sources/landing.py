@@ -167,7 +167,8 @@ class SnapshotLog:
         retried micro-batch never duplicates rows.  Returns the appended rows.
         """
         candidates = first_landed(responses)
-        fresh = new_keys(candidates, self.read(exclude_batch=batch_id))
+        earliest = candidates.select(F.min("polled_at")).first()[0]
+        fresh = new_keys(candidates, self.read(exclude_batch=batch_id, since=earliest))
         (
             fresh.select(
                 *SNAPSHOT_COLUMNS,
