@@ -70,4 +70,14 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], label: str
     b = sorted(duck_rows, key=_sort_key)
     assert len(a) == len(b), f"{label}: {len(a)} Spark rows vs {len(b)} SQL rows"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"{label}: row {i} differs\n spark {x}\n sql   {y}"
+        assert _same(x, y), f"{label}: row {i} differs\n spark {x}\n sql   {y}"
+
+
+def _same(x, y) -> bool:
+    """Equal values; floats may differ by one unit in the sixth decimal place,
+    which is what rounding a tie like 5.6453125 can give in two engines."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=0.0, abs_tol=1.5e-6)
+    return x == y
