@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import network, reliability, staging, tracking
 from kerbside.settings import DEFAULT_SETTINGS, Settings
-from kerbside.sources.tables import read_table
+from kerbside.sources.tables import read_table, spread_scan
 
 
 class ReliabilityChain:
@@ -35,7 +35,7 @@ class ReliabilityChain:
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> "ReliabilityChain":
         return cls(
-            read_table(spark, root, "bus_snapshots"),
+            spread_scan(read_table(spark, root, "bus_snapshots"), "bus_stop_code", "polled_at"),
             read_table(spark, root, "reference_records"),
             read_table(spark, root, "journeys"),
             settings,
