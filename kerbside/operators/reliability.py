@@ -200,7 +200,13 @@ def headways_vs_schedule(
 
 
 def exact_percentile(c: str, p: float):
-    """Exact percentile with linear interpolation between neighbouring ordered values."""
+    """Exact percentile with linear interpolation between neighbouring ordered values.
+
+    Spark's ``percentile`` keeps a count per distinct value and merges the counts
+    map-side, so its buffer grows with the distinct values of a group, not its rows.
+    The minute columns it is used on are rounded to tenths, so even a group holding a
+    third of all rows carries a few thousand entries at most.
+    """
     return F.percentile(F.col(c).cast("double"), F.lit(p))
 
 
