@@ -133,6 +133,73 @@ def _session_neighbours(df: DataFrame, lags: dict, leads: dict, settings: Settin
     )
 
 
+VANISH_RECOVERY_COLUMNS = [
+    "call_id", "bus_stop_code", "service_no", "session_no", "bus_index", "last_seen_at", "last_eta",
+    "is_recovered", "recovered_call_id", "recovered_bus_index", "reappeared_at", "eta_shift_minutes",
+]
+
+
+def vanish_recovery(
+    observations: DataFrame, calls: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each vanished call, with the later call of its session that looks like the same bus.
+
+    A bus can drop out of the feed and come back a poll later under another slot, which
+    the tracker counts as a vanished call followed by a new one.  The match for a
+    vanished call is the call of the same stop, service and session that is first seen
+    after the vanished call's last sighting with a first ETA within
+    ``recovery_tolerance_us`` of the vanished call's last ETA; the earliest such call
+    wins (then the lower bus index).  Unmatched vanished calls are kept with
+    ``is_recovered`` false.
+
+    Candidates are joined on stop, service, session and an ETA bucket one tolerance
+    wide, each vanished call probing its own bucket and the two beside it, so a call
+    only meets calls due within a few minutes of it, never every call of a long session.
+    """
+    tol = settings.recovery_tolerance_us
+    firsts = observations.groupBy("call_id", *CALL_KEY).agg(
+        F.min("polled_at").alias("first_seen_at"),
+        F.min_by("eta", "polled_at").alias("first_eta"),
+    )
+
+    def bucket_of(c: str) -> F.Column:
+        return F.floor(F.unix_micros(F.col(c)) / F.lit(tol)).cast("long")
+
+    candidates = firsts.where(F.col("first_eta").isNotNull()).select(
+        *KEY, "session_no",
+        F.col("call_id").alias("recovered_call_id"),
+        F.col("bus_index").alias("recovered_bus_index"),
+        F.col("first_seen_at").alias("reappeared_at"),
+        "first_eta",
+        bucket_of("first_eta").alias("_bucket"),
+    )
+    vanished = calls.where(F.col("outcome") == F.lit("vanished")).select(
+        "call_id", *CALL_KEY, "last_seen_at", "last_eta",
+    )
+    probes = vanished.where(F.col("last_eta").isNotNull()).select(
+        "call_id", *KEY, "session_no", "last_seen_at", "last_eta",
+        F.explode(F.sequence(bucket_of("last_eta") - 1, bucket_of("last_eta") + 1)).alias("_bucket"),
+    )
+    near = F.abs(micros_between("first_eta", "last_eta")) <= F.lit(tol)
+    pairs = probes.join(candidates, [*KEY, "session_no", "_bucket"]).where(
+        (F.col("reappeared_at") > F.col("last_seen_at")) & near
+    )
+    best = pairs.groupBy("call_id").agg(
+        F.min_by(
+            F.struct("recovered_call_id", "recovered_bus_index", "reappeared_at", "first_eta", "last_eta"),
+            F.struct("reappeared_at", "recovered_bus_index"),
+        ).alias("m")
+    )
+    return vanished.join(best, "call_id", "left").select(
+        "call_id", *CALL_KEY, "last_seen_at", "last_eta",
+        F.col("m").isNotNull().alias("is_recovered"),
+        F.col("m.recovered_call_id").alias("recovered_call_id"),
+        F.col("m.recovered_bus_index").alias("recovered_bus_index"),
+        F.col("m.reappeared_at").alias("reappeared_at"),
+        minutes_between(F.col("m.first_eta"), F.col("m.last_eta")).alias("eta_shift_minutes"),
+    )
+
+
 def headways(calls: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Minutes since the previous arrived bus of the same stop, service and session.
 

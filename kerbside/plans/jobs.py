@@ -235,6 +235,12 @@ def stop_reliability_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return profiles.stop_reliability_scorecard(c.calls, c.predictions, c.schedule, c.arrivals)
 
 
+def vanish_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Vanished calls and the later call of the same session that looks like the same bus."""
+    c = _chain(spark, root)
+    return reliability.vanish_recovery(c.observations, c.calls, c.settings)
+
+
 def ghost_bus_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return profiles.ghost_bus_hotspots(_chain(spark, root).calls)
 

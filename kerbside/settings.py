@@ -22,6 +22,9 @@ class Settings:
     on_time_gap_us: int = 330 * 1_000_000
     # Nominal poll cadence.
     cadence_us: int = 5 * 60 * 1_000_000
+    # A vanished bus is taken to have reappeared when a later call of its session first
+    # shows an ETA at most this far from the vanished bus's last ETA.
+    recovery_tolerance_us: int = 2 * 60 * 1_000_000
     # A headway at most this many minutes is a bunched bus.
     bunched_minutes: float = 2.0
     # Ordered windows over a key's history run per slice of this length, with values
