@@ -24,22 +24,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a file scan that plans fewer partitions than the session has cores.
-
-    A log stored as many files or row groups already scans in many tasks and is
-    returned as it is.  A log held in a few large row groups would otherwise be
-    parsed by a few tasks while the other cores wait, so its rows are spread by a
-    hash of ``keys`` first (deterministic, so a retried task sees the same rows).
-    ``scan`` must be a plain file scan: counting its partitions then only plans
-    the file splits and runs nothing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
-
-
 class Tables:
     """Lazy handles on the stored tables of one folder."""
 

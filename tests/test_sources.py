@@ -45,22 +45,3 @@ def test_journeys_csv_keeps_leading_zeros(spark):
     assert rows[1].direction is None and rows[0].leg == 1
     assert read_journeys(spark, path).schema["leg"].dataType.simpleString() == "int"
     assert read_journeys(spark, path).where(F.col("service_no") == "24e").count() == 1
-
-
-def test_spread_scan_splits_one_partition_and_leaves_many_alone(spark):
-    from kerbside.sources.tables import spread_scan
-
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rows = spark.range(400).select(
-        F.format_string("%05d", (F.col("id") % 37).cast("int")).alias("bus_stop_code"),
-        F.col("id").alias("polled_at"),
-    )
-    cores = spark.sparkContext.defaultParallelism
-    rows.coalesce(1).write.parquet(f"{folder}/one")
-    rows.repartition(cores * 2).write.parquet(f"{folder}/many")
-    one = spark.read.parquet(f"{folder}/one")
-    spread = spread_scan(one, "bus_stop_code", "polled_at")
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(spread.collect()) == sorted(one.collect())
-    many = spark.read.parquet(f"{folder}/many")
-    assert spread_scan(many, "bus_stop_code", "polled_at") is many
