@@ -17,11 +17,11 @@ found, exactly, without listing the pairs of a group of copies:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -29,7 +29,7 @@ from kerbside.llm.components import components
 from kerbside.llm.tables import written
 from kerbside.llm.words import mix, shingle_sets, slices
 
-SLOT_BITS = 20
+SLOT_BITS = 24
 _PARTS = 64
 
 
@@ -43,43 +43,49 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def shingle_frequencies(documents: DataFrame, text: str, size: int) -> np.ndarray:
-    """Documents per slot of hashed shingles, over all documents; always ``2**SLOT_BITS`` counts."""
+def shingle_ranks(documents: DataFrame, text: str, size: int) -> np.ndarray:
+    """How common shingles are over all documents: a logarithmic rank from 0 to 255 per slot of hashes.
+
+    There are always ``2**SLOT_BITS`` slots, so the table keeps its size as documents grow.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
+        total = np.zeros(1 << SLOT_BITS, np.uint32)
         for part in slices(batches, text):
-            sets = list(shingle_sets(part.column(0), size))
-            total += np.bincount(_slot(np.concatenate(sets)), minlength=len(total))
+            for shingles in shingle_sets(part.column(0), size):
+                np.add.at(total, _slot(shingles), 1)
         if total.any():
-            rows = [np.ascontiguousarray(x).tobytes() for x in np.split(total.astype(np.uint32), _PARTS)]
+            rows = [zlib.compress(x.tobytes(), 1) for x in np.split(total, _PARTS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(rows, pa.binary())], ["part", "counts"])
 
-    def add(key: tuple, found: Iterator[pd.DataFrame]) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in found["counts"])
-        return pd.DataFrame({"part": [key[0]], "counts": [total.tobytes()]})
+    def add(key: tuple, found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1 << SLOT_BITS) // _PARTS, np.int64)
+        for batch in found:
+            for counts in batch.column(1):
+                total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+        ranks = np.minimum(np.log2(total + 1) * 10, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([ranks.tobytes()], pa.binary())], ["part", "ranks"])
 
     counts = documents.select(text).mapInArrow(count, "part int, counts binary")
-    rows = counts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()
-    total = np.zeros((_PARTS, (1 << SLOT_BITS) // _PARTS), np.int64)
+    rows = counts.groupBy("part").applyInArrow(add, "part int, ranks binary").collect()
+    ranks = np.zeros((_PARTS, (1 << SLOT_BITS) // _PARTS), np.uint8)
     for row in rows:
-        total[row.part] = np.frombuffer(row.counts, np.int64)
-    return total.reshape(-1)
+        ranks[row.part] = np.frombuffer(row.ranks, np.uint8)
+    return ranks.reshape(-1)
 
 
-def _describe(size: int, keep: Fraction, frequency) -> Callable:
+def _describe(size: int, keep: Fraction, ranks) -> Callable:
     """Per row: the set's size and fingerprint, and the rarest shingles a similar set must touch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # rarity first, then the shingle's own bits: one number that sorts the same everywhere
-        rank = np.minimum(frequency.value, 65535).astype(np.uint64) << np.uint64(48)
         for part in slices(batches, "text"):
             n, ids, rare = [], [], []
             for s in shingle_sets(part.column(1), size):
                 n.append(len(s))
                 ids.append(set_id(s) if len(s) else None)
                 first = len(s) - -(-keep.numerator * len(s) // keep.denominator) + 1 if len(s) else 0
-                keys = rank[_slot(s)] | (s >> np.uint64(16))
+                # rarity first, then the shingle's own bits: one number that sorts the same everywhere
+                keys = ranks.value[_slot(s)].astype(np.uint64) << np.uint64(56) | (s >> np.uint64(8))
                 rare.append((np.partition(keys, first - 1)[:first] if first else keys).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
@@ -175,9 +181,9 @@ def near_duplicates(
     spark = documents.sparkSession
     keep = Fraction(str(similarity))
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(id), F.col(text)).alias("row"))
-    frequency = spark.sparkContext.broadcast(shingle_frequencies(rows, "text", shingle_words))
+    ranks = spark.sparkContext.broadcast(shingle_ranks(rows, "text", shingle_words))
     schema = f"id {documents.schema[id].dataType.simpleString()}, row long, n_shingles long, set_id long, rarest array<long>"
-    sets = written(rows.mapInArrow(_describe(shingle_words, keep, frequency), schema), "shingle-sets")
+    sets = written(rows.mapInArrow(_describe(shingle_words, keep, ranks), schema), "shingle-sets")
 
     # One row stands for each distinct set.
     kinds = sets.where("set_id is not null").groupBy("set_id").agg(
