@@ -30,6 +30,7 @@ from kerbside.llm.tables import written
 from kerbside.llm.words import mix, shingle_sets, slices
 
 SLOT_BITS = 24
+BITMAP_BITS = 26
 _PARTS = 64
 
 
@@ -74,6 +75,27 @@ def shingle_ranks(documents: DataFrame, text: str, size: int) -> np.ndarray:
     return ranks.reshape(-1)
 
 
+def of_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Most of ``rows`` whose ``row`` isn't in ``wanted`` dropped before they are shuffled.
+
+    Rows are looked up in a bitmap of ``2**BITMAP_BITS`` hashed places, so a few others pass.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(1 << BITMAP_BITS))
+    marks = wanted.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
+    bits = np.zeros((1 << BITMAP_BITS >> 15, 4096), np.uint8)
+    for mark in marks.collect():  # parts of one bitmap of fixed size
+        bits[mark.part] = np.frombuffer(mark.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(batch.schema.get_field_index("place")).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))).drop_columns(["place"])
+
+    return rows.withColumn("place", place).mapInArrow(held, rows.schema)
+
+
 def _describe(size: int, keep: Fraction, ranks) -> Callable:
     """Per row: the set's size and fingerprint, and the rarest shingles a similar set must touch."""
 
@@ -220,7 +242,8 @@ def near_duplicates(
         links = linked_sets(ids, [members[i] for i in first], keep)
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["node", "root"])
 
-    links = rows.select("row", "text").join(placed, "row").select("unit", "text").groupBy("unit").applyInArrow(search, "node long, root long")
+    texts = of_rows(rows.select("row", "text"), member)
+    links = texts.join(placed, "row").select("unit", "text").groupBy("unit").applyInArrow(search, "node long, root long")
     roots = components(links)
 
     named = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
