@@ -130,11 +130,9 @@ def freq_bounds(text: str | Column) -> tuple[Column, Column]:
     first hyphen and the maximum the part after it, falling back to the first part.
     Bounds are never reordered.
     """
-    t = col(text)
-    cleaned = F.nullif(F.nullif(F.nullif(t, F.lit("")), F.lit("-")), F.lit("00-00"))
-    first = F.nullif(F.split_part(cleaned, F.lit("-"), F.lit(1)), F.lit(""))
-    second = F.nullif(F.split_part(cleaned, F.lit("-"), F.lit(2)), F.lit(""))
-    return first.cast("int"), F.coalesce(second, first).cast("int")
+    runs = ~col(text).isin("", "-", "00-00")
+    ends = F.transform(F.split(F.when(runs, col(text)), "-"), lambda end: F.when(end != "", end.cast("int")))
+    return F.get(ends, F.lit(0)), F.coalesce(F.get(ends, F.lit(1)), F.get(ends, F.lit(0)))
 
 
 def key_text(*parts: str | Column) -> Column:

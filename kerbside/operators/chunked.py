@@ -24,6 +24,10 @@ checkpoint keeps the input's partitioning, so no extra exchange follows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,16 @@ from kerbside.sources.storage import checkpointed
 CHUNK = "_chunk"
 
 
+def same_keys(right: DataFrame, keys: list[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """For ``DataFrame.transform``: join ``right`` on equal keys, where NULL equals NULL.
+
+    A bus without a service number is a bus all the same; a plain join would drop it.
+    """
+    named = right.select(*[F.col(k).alias(f"_same_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    condition = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys])
+    return lambda left: left.join(named, condition, how).drop(*[f"_same_{k}" for k in keys])
+
+
 def chunk_of(ts: str | Column, chunk_us: int) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(t) / F.lit(chunk_us)).cast("long")
@@ -70,7 +84,7 @@ def neighbours(
         *[F.lag(f"_last_{out}").over(across).alias(f"_carry_lag_{out}") for out in lags],
         *[F.lead(f"_first_{out}").over(across).alias(f"_carry_lead_{out}") for out in leads],
     )
-    joined = local.join(carry, [*keys, CHUNK], "inner")
+    joined = local.transform(same_keys(carry, [*keys, CHUNK]))
     return joined.select(
         *df.columns,
         *[F.when(F.col("_is_first"), F.col(f"_carry_lag_{out}")).otherwise(F.col(f"_lag_{out}")).alias(out)
@@ -121,7 +135,7 @@ def running(
         *[F.max(F.col(f"_cm_{out}") + F.col(f"_off_{name}")).over(before).alias(f"_cmax_{out}")
           for out, (name, _) in marked.items()],
     )
-    joined = local.join(carried, [*keys, CHUNK], "inner")
+    joined = local.transform(same_keys(carried, [*keys, CHUNK]))
     return joined.select(
         *df.columns,
         *[(F.col(f"_ls_{out}") + F.col(f"_off_{out}")).alias(out) for out in sums],

@@ -40,9 +40,14 @@ def explore_pair_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def lower_letters(text: F.Column) -> F.Column:
+    """Lower case letter by letter, so that a letter never depends on where it stands."""
+    return F.array_join(F.transform(F.split(text, ""), lambda letter: F.left(F.lower(letter), F.lit(1))), "")
+
+
 def search_term() -> F.Column:
     """The search words joined by single spaces, lower-cased."""
-    return F.lower(F.array_join(F.col("args"), " "))
+    return lower_letters(F.array_join(F.col("args"), " "))
 
 
 def find_requests(requests: DataFrame) -> DataFrame:
@@ -180,8 +185,8 @@ def search_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     distinct_stops = stops.groupBy("bus_stop_code", "stop_name", "road_name").agg(F.count(F.lit(1)).alias("_copies"))
     texts = distinct_stops.select(
         "*",
-        F.lower(F.coalesce("stop_name", F.lit(""))).alias("_name"),
-        F.lower(F.coalesce("road_name", F.lit(""))).alias("_road"),
+        lower_letters(F.coalesce("stop_name", F.lit(""))).alias("_name"),
+        lower_letters(F.coalesce("road_name", F.lit(""))).alias("_road"),
     )
     index = texts.select(
         "bus_stop_code", "stop_name", "road_name", "_copies", "_name", "_road",

@@ -1,44 +1,24 @@
--- Mean absolute ETA difference in seconds for shifts 0, 1, 2; the lowest wins,
--- ties to the smaller shift, compared exactly on an integer scale.
-WITH d AS (
-    SELECT
-        *,
-        abs(epoch_us(eta_1) - epoch_us(prev_eta_1)) AS d11,
-        abs(epoch_us(eta_2) - epoch_us(prev_eta_2)) AS d22,
-        abs(epoch_us(eta_3) - epoch_us(prev_eta_3)) AS d33,
-        abs(epoch_us(eta_1) - epoch_us(prev_eta_2)) AS d12,
-        abs(epoch_us(eta_2) - epoch_us(prev_eta_3)) AS d23,
-        abs(epoch_us(eta_1) - epoch_us(prev_eta_3)) AS d13
-    FROM pivot_polls
+-- How many buses left a queue between two polls: the shift that moves the others least.
+WITH pairs AS (
+    SELECT bus_stop_code, service_no, polled_at, shift,
+           abs(epoch_us([eta_1, eta_2, eta_3][slot]) - epoch_us([prev_eta_1, prev_eta_2, prev_eta_3][slot + shift])) AS apart
+    FROM pivot_polls, unnest(range(0, 3)) AS s(shift), unnest(range(1, 4)) AS t(slot)
+    WHERE slot + shift <= 3
 ),
-s AS (
-    SELECT
-        *,
-        coalesce(d11, 0) + coalesce(d22, 0) + coalesce(d33, 0) AS t0,
-        (d11 IS NOT NULL)::INT + (d22 IS NOT NULL)::INT + (d33 IS NOT NULL)::INT AS n0,
-        coalesce(d12, 0) + coalesce(d23, 0) AS t1,
-        (d12 IS NOT NULL)::INT + (d23 IS NOT NULL)::INT AS n1,
-        coalesce(d13, 0) AS t2,
-        (d13 IS NOT NULL)::INT AS n2
-    FROM d
+means AS (
+    SELECT bus_stop_code, service_no, polled_at, shift, sum(apart) / count(apart) / 1e6 AS cost,
+           row_number() OVER (PARTITION BY bus_stop_code, service_no, polled_at ORDER BY sum(apart) * (6 // count(apart)), shift) AS place
+    FROM pairs
+    WHERE apart IS NOT NULL
+    GROUP BY bus_stop_code, service_no, polled_at, shift
 ),
-c AS (
-    SELECT
-        *,
-        CASE WHEN n0 > 0 THEN t0 * (6 // n0) END AS k0,
-        CASE WHEN n1 > 0 THEN t1 * (6 // n1) END AS k1,
-        CASE WHEN n2 > 0 THEN t2 * (6 // n2) END AS k2
-    FROM s
+chosen AS (
+    SELECT bus_stop_code, service_no, polled_at, map_from_entries(list((shift, cost))) AS cost,
+           CAST(min(shift) FILTER (WHERE place = 1) AS INTEGER) AS shift
+    FROM means
+    GROUP BY bus_stop_code, service_no, polled_at
 )
-SELECT
-    bus_stop_code, service_no, polled_at,
-    CASE WHEN n0 > 0 THEN t0 / n0 / 1e6 END AS cost_0,
-    CASE WHEN n1 > 0 THEN t1 / n1 / 1e6 END AS cost_1,
-    CASE WHEN n2 > 0 THEN t2 / n2 / 1e6 END AS cost_2,
-    CAST(CASE
-        WHEN k0 IS NOT NULL AND k0 <= coalesce(k1, 4611686018427387904) AND k0 <= coalesce(k2, 4611686018427387904) THEN 0
-        WHEN k1 IS NOT NULL AND k1 <= coalesce(k2, 4611686018427387904) THEN 1
-        WHEN k2 IS NOT NULL THEN 2
-    END AS INTEGER) AS shift,
-    prev_polled_at, next_polled_at, eta_1, eta_2, eta_3, gps_1, gps_2, gps_3
-FROM c
+SELECT p.bus_stop_code, p.service_no, p.polled_at, c.cost[0] AS cost_0, c.cost[1] AS cost_1, c.cost[2] AS cost_2, c.shift,
+       p.prev_polled_at, p.next_polled_at, p.eta_1, p.eta_2, p.eta_3, p.gps_1, p.gps_2, p.gps_3
+FROM pivot_polls p
+LEFT JOIN chosen c ON c.bus_stop_code = p.bus_stop_code AND c.service_no IS NOT DISTINCT FROM p.service_no AND c.polled_at = p.polled_at

@@ -1,22 +1,28 @@
--- One row per stop, service and poll with its three ETAs side by side and the
--- neighbouring polls of the same stop and service.
-SELECT
-    bus_stop_code, service_no, polled_at, eta_1, eta_2, eta_3, gps_1, gps_2, gps_3,
-    lag(polled_at) OVER w AS prev_polled_at,
-    lead(polled_at) OVER w AS next_polled_at,
-    lag(eta_1) OVER w AS prev_eta_1,
-    lag(eta_2) OVER w AS prev_eta_2,
-    lag(eta_3) OVER w AS prev_eta_3
-FROM (
-    SELECT
-        bus_stop_code, service_no, polled_at,
-        max(estimated_arrival) FILTER (WHERE slot = 1) AS eta_1,
-        max(estimated_arrival) FILTER (WHERE slot = 2) AS eta_2,
-        max(estimated_arrival) FILTER (WHERE slot = 3) AS eta_3,
-        bool_or(is_monitored) FILTER (WHERE slot = 1) AS gps_1,
-        bool_or(is_monitored) FILTER (WHERE slot = 2) AS gps_2,
-        bool_or(is_monitored) FILTER (WHERE slot = 3) AS gps_3
+-- The board of each poll of a service at a stop, beside the polls before and after it.
+WITH slots AS (
+    SELECT bus_stop_code, service_no, polled_at, slot, max(estimated_arrival) AS eta, bool_or(is_monitored) AS gps
     FROM flatten_arrivals
-    GROUP BY bus_stop_code, service_no, polled_at
-) p
-WINDOW w AS (PARTITION BY bus_stop_code, service_no ORDER BY polled_at)
+    GROUP BY ALL
+),
+boards AS (
+    SELECT bus_stop_code, service_no, polled_at,
+           map_from_entries(list((slot, eta))) AS eta, map_from_entries(list((slot, gps))) AS gps
+    FROM slots
+    GROUP BY ALL
+),
+times AS (
+    SELECT bus_stop_code, service_no, list_sort(list(polled_at)) AS polls FROM boards GROUP BY ALL
+),
+steps AS (
+    SELECT bus_stop_code, service_no, polls[i] AS polled_at,
+           CASE WHEN i > 1 THEN polls[i - 1] END AS prev_polled_at, polls[i + 1] AS next_polled_at
+    FROM times, unnest(range(1, len(polls) + 1)) AS step(i)
+)
+SELECT s.bus_stop_code, s.service_no, s.polled_at,
+       now.eta[1] AS eta_1, now.eta[2] AS eta_2, now.eta[3] AS eta_3,
+       now.gps[1] AS gps_1, now.gps[2] AS gps_2, now.gps[3] AS gps_3,
+       s.prev_polled_at, s.next_polled_at,
+       before.eta[1] AS prev_eta_1, before.eta[2] AS prev_eta_2, before.eta[3] AS prev_eta_3
+FROM steps s
+JOIN boards now ON now.bus_stop_code = s.bus_stop_code AND now.service_no IS NOT DISTINCT FROM s.service_no AND now.polled_at = s.polled_at
+LEFT JOIN boards before ON before.bus_stop_code = s.bus_stop_code AND before.service_no IS NOT DISTINCT FROM s.service_no AND before.polled_at = s.prev_polled_at

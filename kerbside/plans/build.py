@@ -10,6 +10,8 @@ the tables from being written.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,9 @@ class BuildResult:
     paths: dict[str, str]
 
 
+log = logging.getLogger(__name__)
+
+
 class TableWriter:
     def __init__(self, spark: SparkSession, out_root: str):
         self.spark = spark
@@ -106,6 +111,8 @@ def build_reliability_tables(
 
     report = w.write("quality_report", quality.quality_report(t))
     failed = report.where(F.col("status") == F.lit("error")).limit(1).count() > 0
+    if failed:
+        log.error("The quality report under %s has failed checks", w.paths["quality_report"])
 
     counts = None
     for name in BUILD_ORDER:

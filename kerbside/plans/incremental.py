@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import wall_clock
+from kerbside.operators.chunked import same_keys
 from kerbside.operators import reliability, staging, tracking
 from kerbside.settings import DEFAULT_SETTINGS, Settings
 from kerbside.sources.storage import checkpointed
@@ -51,15 +53,15 @@ def touched_keys(new_snapshots: DataFrame) -> DataFrame:
 
 def restart_points_for(sessions: DataFrame, touched: DataFrame) -> DataFrame:
     """Restart points of ``touched`` keys, looked up in ``sessions`` (see ``restart_points``)."""
-    before = sessions.join(touched, KEY, "inner").where(F.col("polled_at") < F.col("t_new"))
+    before = sessions.transform(same_keys(touched, KEY, "inner")).where(F.col("polled_at") < F.col("t_new"))
     last_before = before.groupBy(*KEY).agg(F.max_by("session_no", "polled_at").alias("restart_session"))
     starts = (
         sessions.where(F.col("is_new_session"))
-        .join(last_before, KEY, "inner")
+        .transform(same_keys(last_before, KEY, "inner"))
         .where(F.col("session_no") == F.col("restart_session"))
         .select(*KEY, F.col("polled_at").alias("restart_at"), "restart_session")
     )
-    return touched.join(starts, KEY, "left").select(
+    return touched.transform(same_keys(starts, KEY, "left")).select(
         *KEY, "restart_at", "t_new",
         F.coalesce("restart_session", F.lit(1)).cast("long").alias("restart_session"),
     )
@@ -84,7 +86,7 @@ def key_summary(sessions: DataFrame) -> DataFrame:
     starts = sessions.where(F.col("is_new_session")).select(
         *KEY, F.col("session_no").alias("last_session_no"), F.col("polled_at").alias("last_session_start")
     )
-    return last.join(starts, [*KEY, "last_session_no"], "left").select(
+    return last.transform(same_keys(starts, [*KEY, "last_session_no"], "left")).select(
         *KEY, "last_polled_at", "last_session_no", "last_session_start"
     )
 
@@ -109,7 +111,7 @@ def refresh(
     window = log.where(F.col("polled_at") >= F.lit(earliest)).join(stops, "bus_stop_code", "left_semi")
     arrivals = (
         staging.flatten_arrivals(window, staging.TRACKING_COLUMNS)
-        .join(points, KEY, "inner")
+        .transform(same_keys(points, KEY, "inner"))
         .where(F.col("restart_at").isNull() | (F.col("polled_at") >= F.col("restart_at")))
         .drop("restart_at", "t_new")
     )
@@ -118,7 +120,7 @@ def refresh(
         tracking.align_polls(tracking.pivot_polls(arrivals.drop("restart_session"), settings)), settings
     )
     offsets = points.select(*KEY, (F.col("restart_session") - F.lit(1)).alias("_offset"))
-    sessions = sessions.join(offsets, KEY, "inner").withColumn(
+    sessions = sessions.transform(same_keys(offsets, KEY, "inner")).withColumn(
         "session_no", F.col("session_no") + F.col("_offset")
     ).drop("_offset")
     calls = reliability.bus_calls(tracking.track_observations(sessions), settings)
@@ -126,7 +128,7 @@ def refresh(
     replaced = points.select(*KEY, "restart_session")
 
     def keep(old: DataFrame) -> DataFrame:
-        marked = old.join(replaced, KEY, "left")
+        marked = old.transform(same_keys(replaced, KEY, "left"))
         return marked.where(
             F.col("restart_session").isNull() | (F.col("session_no") < F.col("restart_session"))
         ).drop("restart_session")
@@ -174,10 +176,15 @@ def write_partitioned_state(state: TrackingState, path: str) -> None:
     ).parquet(f"{path}/calls")
 
 
+def _stored(spark, path: str, name: str) -> DataFrame:
+    """Sessions or calls as stored, without the empty rows that stand for emptied dates."""
+    return spark.read.parquet(f"{path}/{name}").where(F.col("bus_stop_code").isNotNull())
+
+
 def read_partitioned_state(spark, path: str) -> TrackingState:
     return TrackingState(
-        spark.read.parquet(f"{path}/sessions").drop(STATE_DAY),
-        spark.read.parquet(f"{path}/calls").drop(STATE_DAY),
+        _stored(spark, path, "sessions").drop(STATE_DAY),
+        _stored(spark, path, "calls").drop(STATE_DAY),
     )
 
 
@@ -193,14 +200,16 @@ def refresh_in_place(
     snapshot log holding the new snapshots, as a ``SnapshotLog`` (read from the restart
     point on) or a DataFrame.
     """
-    sessions_all = spark.read.parquet(f"{path}/sessions")
-    calls_all = spark.read.parquet(f"{path}/calls")
+    sessions_all = _stored(spark, path, "sessions")
+    calls_all = _stored(spark, path, "calls")
     try:
         keys = checkpointed(spark.read.parquet(f"{path}/keys"))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # the summary is derived data: rebuild it from the sessions when it is missing
         keys = checkpointed(key_summary(sessions_all.drop(STATE_DAY)))
-    touched = checkpointed(touched_keys(new_snapshots).join(keys, KEY, "left"))
+    touched = checkpointed(touched_keys(new_snapshots).transform(same_keys(keys, KEY, "left")))
     if touched.limit(1).count() == 0:
         return read_partitioned_state(spark, path)
     # in order (the usual case): the restart session is the key's newest one, from the summary
@@ -239,14 +248,18 @@ def refresh_in_place(
         ("calls", checkpointed(refreshed.calls), "first_seen_at"),
     ]
     # touched keys get a new summary from their recomputed sessions; others keep theirs
-    touched_sessions = new_sessions.join(points.select(*KEY), KEY, "left_semi")
+    touched_sessions = new_sessions.transform(same_keys(points.select(*KEY), KEY, "left_semi"))
     new_keys = checkpointed(
-        keys.join(points.select(*KEY), KEY, "left_anti").unionByName(key_summary(touched_sessions))
+        keys.transform(same_keys(points.select(*KEY), KEY, "left_anti")).unionByName(key_summary(touched_sessions))
     )
     new_keys.write.mode("overwrite").parquet(f"{path}/keys")
+    stored = {"sessions": recent.sessions, "calls": recent.calls}
     for name, df, ts in outputs:
+        # A date whose rows all moved to another one is overwritten with an empty row.
+        dated = df.withColumn(STATE_DAY, _day(ts))
+        left = stored[name].select(_day(ts).alias(STATE_DAY)).distinct().join(dated.select(STATE_DAY).distinct(), STATE_DAY, "left_anti")
         (
-            df.withColumn(STATE_DAY, _day(ts))
+            dated.unionByName(checkpointed(left), allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(STATE_DAY)

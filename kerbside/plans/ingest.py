@@ -39,6 +39,7 @@ def ingest_poll_runs(
             "polled_at", "bus_stop_code", "http_status", "reason", "landed_at"
         ),
         quarantine_path,
+        batch_id,
     )
     valid = classified.where(F.col("reason").isNull()).select(
         "polled_at", "bus_stop_code", F.col("body").alias("payload"), "landed_at"

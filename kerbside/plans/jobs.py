@@ -7,9 +7,9 @@ compose live in ``kerbside.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kerbside.operators import tracking
+from kerbside.operators import staging, tracking
 from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability
 from kerbside.plans import build, incremental, ingest
 from kerbside.plans.chain import ReliabilityChain
@@ -100,7 +100,13 @@ def reliability_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_stops(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).dim_stops
+    c = _chain(spark, root)
+    # one timestamp comes back, so only the last day's snapshots are read and parsed
+    newest = c.snapshots.agg(F.max("polled_at")).first()[0]
+    if newest is None:
+        return c.dim_stops
+    recent = c.snapshots.where(F.col("polled_at") > F.lit(newest) - F.expr("interval 1 day"))
+    return network.dim_stops(c.stops, c.routes, staging.flatten_arrivals(recent), c.snapshots, as_of=newest)
 
 
 def dim_routes(spark: SparkSession, root: str) -> DataFrame:

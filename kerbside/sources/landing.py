@@ -14,12 +14,12 @@ nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import wall_clock
 from kerbside.functions.schemas import BUS_SNAPSHOTS, SERVICES_PROBE
-from kerbside.sources.storage import write_table
 
 SNAPSHOT_KEY = ["bus_stop_code", "polled_at"]
 SNAPSHOT_COLUMNS = ["polled_at", "bus_stop_code", "payload"]
@@ -46,7 +46,10 @@ def read_landed_files(spark: SparkSession, path: str, polled_at, status: int = 2
 
 def is_json_object(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
+    # As the only element of an array it must stay one: text behind it, a second object or
+    # single quotes would otherwise pass.
+    alone = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(b).isNotNull() & (F.size(alone) == 1)
 
 
 def has_services_array(body: str | Column) -> Column:
@@ -130,7 +133,9 @@ class SnapshotLog:
         )
         try:
             self.spark.read.parquet(self.deltas).limit(0).collect()
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             empty.write.mode("append").partitionBy("batch", "poll_date").parquet(self.deltas)
 
     def _delta_rows(self) -> DataFrame:
@@ -183,6 +188,10 @@ class SnapshotLog:
         return self.batch(batch_id)
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Keep rejected responses, with their reason, in a table of their own."""
-    write_table(rejected, path)
+def write_quarantine(rejected: DataFrame, path: str, batch_id: str) -> None:
+    """Keep rejected responses, with their reason, in a table of their own.
+
+    A repeated ``batch_id`` replaces what the same batch left there before.
+    """
+    rows = rejected.withColumn("batch", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)

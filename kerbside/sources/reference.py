@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,9 +78,9 @@ def reference_summary(table: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def normalized_json(record: str | Column) -> Column:
-    """A record as canonical text: fields sorted by name, spacing and key order ignored."""
+    """A record as canonical text: spacing and key order are ignored, types count."""
     r = F.col(record) if isinstance(record, str) else record
-    return F.to_json(F.array_sort(F.map_entries(F.from_json(r, "map<string,string>"))))
+    return F.to_json(F.try_parse_json(r))
 
 
 def _record_key(dataset: str, record: Column) -> Column:
@@ -138,7 +139,9 @@ class ReferenceTable:
         try:
             commits = self.spark.read.schema("version string").json(self.commits)
             return commits.agg(F.max("version")).collect()[0][0]
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read_current(self) -> DataFrame:
