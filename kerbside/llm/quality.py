@@ -97,13 +97,23 @@ def learn(
     if not rows:
         return Neighbours(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
     rows.sort(key=lambda row: (row.label, row.features))
-    counts = np.stack([np.frombuffer(row.features, np.float16) for row in rows]).astype(np.float32)
-    counts, repeats = counts[:, :-1], counts[:, -1]
-    weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    x = _unit(counts * weight)
-    _, axes = np.linalg.eigh((x.T @ x).astype(np.float64))
-    axes = axes[:, ::-1][:, :dimensions].astype(np.float32)
-    return Neighbours(weight, axes, placed(x @ axes, repeats), np.array([row.label for row in rows], np.float32))
+    labels_known = np.array([row.label for row in rows], np.float32)
+    x = np.empty((len(rows), FEATURES + 1), np.float32)
+    for i, row in enumerate(rows):
+        x[i] = np.frombuffer(row.features, np.float16)
+    x, repeats = x[:, :-1], x[:, -1].copy()
+    weight = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    x *= weight
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    return Neighbours(weight, axes := leading_axes(x, dimensions), placed(x @ axes, repeats), labels_known)
+
+
+def leading_axes(x: np.ndarray, dimensions: int, rounds: int = 12) -> np.ndarray:
+    """The directions that the rows of ``x`` spread over most, by subspace iteration."""
+    axes = np.random.default_rng(0).normal(size=(x.shape[1], min(dimensions, *x.shape))).astype(np.float32)
+    for _ in range(rounds):
+        axes, _ = np.linalg.qr(x.T @ (x @ axes))
+    return axes
 
 
 def vote(model: Neighbours, texts: pa.Array, nearest: int, sharpness: float) -> np.ndarray:
