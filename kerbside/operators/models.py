@@ -1,8 +1,8 @@
 """Learned models over the reliability facts, trained and applied with Spark ML.
 
-Both models split the scored history by time: they learn from the earlier
-part and are applied to the later part, so what they report is held-out
-accuracy, the way they would be used on new predictions.
+Both models split the scored history by time: they learn from calls whose outcome
+was known by the cutoff and are applied to sightings of other calls after it, so what
+they report is held-out accuracy, the way they would be used on new predictions.
 
 * ``eta_bias_model`` learns how late the bus tends to be relative to the
   predicted arrival, from horizon, live-GPS flag, stop, service and local hour
@@ -37,6 +37,18 @@ def time_cutoff(df: DataFrame, share: float = TRAIN_SHARE):
     return F.timestamp_micros(micros)
 
 
+def split_by_call(rows: DataFrame, ended: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows that share no call.
+
+    ``ended`` is the instant a call's outcome hangs on; a session gap later, no further poll
+    can change it.  Later sightings of calls already settled by the cutoff are in neither part.
+    """
+    cutoff = time_cutoff(rows)
+    settled = F.timestamp_micros(F.unix_micros(ended) + F.lit(settings.max_poll_gap_us)) < cutoff
+    late = F.col("polled_at") >= cutoff
+    return rows.where(settled & ~late), rows.where(~settled & late)
+
+
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
     stages, outputs = [], []
     for c in cols:
@@ -119,9 +131,7 @@ def eta_bias_model(predictions: DataFrame, settings: Settings = DEFAULT_SETTINGS
     compared directly.
     """
     rows = eta_bias_features(predictions, settings)
-    cutoff = time_cutoff(rows)
-    train = rows.where(F.col("polled_at") < cutoff)
-    test = rows.where(F.col("polled_at") >= cutoff)
+    train, test = split_by_call(rows, "arrived_at", settings)
     model = fit_bias(train)
     bias = F.col("bias_minutes")
     corrected = F.timestamp_micros(F.unix_micros("predicted_arrival") + (bias * F.lit(60_000_000)).cast("long"))
@@ -154,7 +164,7 @@ def ghost_features(observations: DataFrame, calls: DataFrame, settings: Settings
         local_hour("polled_at", settings).cast("string").alias("local_hour"),
     )
     resolved = calls.where(F.col("outcome").isin("arrived", "vanished")).select(
-        *CALL_KEY, (F.col("outcome") == F.lit("vanished")).cast("double").alias("vanished")
+        *CALL_KEY, "last_seen_at", (F.col("outcome") == F.lit("vanished")).cast("double").alias("vanished")
     )
     return sightings.join(resolved, CALL_KEY, "inner").withColumn("slot", F.col("slot").cast("double"))
 
@@ -166,9 +176,7 @@ def ghost_risk_model(observations: DataFrame, calls: DataFrame, settings: Settin
     their class frequency.
     """
     rows = ghost_features(observations, calls, settings)
-    cutoff = time_cutoff(rows)
-    train = rows.where(F.col("polled_at") < cutoff)
-    test = rows.where(F.col("polled_at") >= cutoff)
+    train, test = split_by_call(rows, "last_seen_at", settings)
     rate = train.select(F.avg("vanished")).scalar()
     weighted = train.withColumn(
         "weight", F.when(F.col("vanished") == 1.0, F.lit(0.5) / rate).otherwise(F.lit(0.5) / (F.lit(1.0) - rate))

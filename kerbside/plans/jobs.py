@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kerbside.operators import staging, tracking
-from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability
+from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability, trips
 from kerbside.plans import build, incremental, ingest
 from kerbside.plans.chain import ReliabilityChain
-from kerbside.sources import landing, reference, storage
+from kerbside.sources import journeys, landing, reference, storage
 from kerbside.sources.tables import read_table, table_path
 
 ALIGN_COLUMNS = ["bus_stop_code", "service_no", "polled_at", "cost_0", "cost_1", "cost_2", "shift"]
@@ -83,6 +83,13 @@ def headways_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
     return _chain(spark, root).schedule
 
 
+def service_trip_times(spark: SparkSession, root: str) -> DataFrame:
+    """Ride times between polled stops, from the log that polls whole routes."""
+    c = ReliabilityChain(read_table(spark, root, "route_snapshots"), read_table(spark, root, "reference_records"))
+    observations = storage.checkpointed(c.observations)
+    return trips.service_trip_times(c.arrivals, observations, reliability.bus_calls(observations, c.settings), c.routes)
+
+
 def outcome_rates(spark: SparkSession, root: str) -> DataFrame:
     return reliability.outcome_rates(_chain(spark, root).calls)
 
@@ -195,7 +202,8 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.accepted_values_report(_quality_relations(_chain(spark, root).persist_tracking()))
+    c = _chain(spark, root)
+    return quality.accepted_values_report({"flatten_arrivals": c.arrivals, "journey_legs": c.journey_legs})
 
 
 def check_route_stop_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -278,6 +286,12 @@ def approx_daily_calls(spark: SparkSession, root: str) -> DataFrame:
 # landing and reference sources
 
 
+def load_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed journey files; bad lines go to a quarantine table with their status."""
+    files = read_table(spark, root, "journey_files")
+    return journeys.load_journeys(files, _chain(spark, root).routes, storage.new_run_dir(spark, "load_journeys"))
+
+
 def read_poll_responses(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_poll_responses(read_table(spark, root, "poll_landing"))
 
