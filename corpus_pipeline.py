@@ -28,9 +28,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = similar_sets.near_duplicates(docs)
-    return of_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents are told apart by id and text together, since ids may be null or repeated.  Texts
+    without words resemble nothing, so all of them stay.
+    """
+    groups = similar_sets.near_duplicates(docs, keys=True).where("group_key is not null")
+    least = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least"))
+    worded = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    # repeated rows share a key: one of each is left before the join
+    rows = docs.where(worded).withColumn("row_key", similar_sets.row_key("doc_id", "text")).dropDuplicates(["row_key"])
+    return rows.join(least.select("least.row_key"), "row_key", "left_semi").select(*docs.columns).union(docs.where(~worded))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

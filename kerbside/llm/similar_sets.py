@@ -23,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kerbside.llm.components import components
 from kerbside.llm.tables import written
@@ -182,6 +182,11 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], keep: Fraction) -> list
     return [(int(a), int(b)) for a, b in zip(ids, least[tops]) if a != b]
 
 
+def row_key(id: str, text: str) -> Column:
+    """Fingerprint of a document's id and text; only repeated rows share one."""
+    return F.xxhash64(F.col(id), F.col(text))
+
+
 def near_duplicates(
     documents: DataFrame,
     id: str = "doc_id",
@@ -189,6 +194,7 @@ def near_duplicates(
     shingle_words: int = 5,
     similarity: float = 0.8,
     unit_shingles: int = 4_000_000,
+    keys: bool = False,
 ) -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``component_id``.
 
@@ -199,10 +205,14 @@ def near_duplicates(
     and link with nothing: their component is their own id.  Repeated rows and ids are kept; a
     null id stays a row and names a component only if no other id is there.  Other columns are
     ignored.  ``unit_shingles`` bounds what one search unit holds, not what is found.
+
+    With ``keys`` there are two more columns: ``row_key`` (see there), and ``group_key``, which
+    names the component even where ids are null or repeated, and is null for a document
+    without shingles.
     """
     spark = documents.sparkSession
     keep = Fraction(str(similarity))
-    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(id), F.col(text)).alias("row"))
+    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), row_key(id, text).alias("row"))
     ranks = spark.sparkContext.broadcast(shingle_ranks(rows, "text", shingle_words))
     schema = f"id {documents.schema[id].dataType.simpleString()}, row long, n_shingles long, set_id long, rarest array<long>"
     sets = written(rows.mapInArrow(_describe(shingle_words, keep, ranks), schema), "shingle-sets")
@@ -249,6 +259,7 @@ def near_duplicates(
     named = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = named.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return named.join(least, "root", "left").select(
-        F.col("id").alias(id), "n_shingles", F.coalesce("least", "id").alias("component_id")
+        F.col("id").alias(id), "n_shingles", F.coalesce("least", "id").alias("component_id"),
+        *([F.col("row").alias("row_key"), F.col("root").alias("group_key")] if keys else []),
     )
 
