@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kerbside.llm import packing, quality, repeated_passages, similar_sets, tokens
-from kerbside.llm.contamination import contamination
+from kerbside.llm.contamination import contamination, text_key
 from kerbside.llm.queries import contaminated, quality_model, tokenizer_file
 from kerbside.llm.tables import written
 from kerbside.sources.tables import read_table
 
 
-def of_ids(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the documents with the chosen ids, null included."""
-    return docs.join(chosen.select(F.col("doc_id").alias("chosen")).distinct(), F.col("doc_id").eqNullSafe(F.col("chosen")), how)
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the classifier rejects."""
     scored = quality.quality_scores(docs, quality_model(spark, docs, root), carry=[c for c in docs.columns if c != "doc_id"])
@@ -49,9 +44,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold benchmark passages."""
-    found = contamination(docs, read_table(spark, root, "benchmark"))
-    return of_ids(docs, found.where(contaminated()), "left_anti")
+    """Drop the documents that hold benchmark passages, but no other texts under their ids."""
+    found = contamination(docs, read_table(spark, root, "benchmark"), keys=True).where(contaminated())
+    dropped = found.select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_key("text") == F.col("dropped_text"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

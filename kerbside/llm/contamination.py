@@ -37,6 +37,11 @@ def benchmark_windows(benchmark: DataFrame, item: str, text: str, window: int) -
     return words.select("item", "all", F.explode(starts).alias("at")).select("item", F.slice("all", F.col("at"), window).alias("words")).distinct()
 
 
+def text_key(text: str) -> Column:
+    """Fingerprint of a text."""
+    return F.xxhash64(F.col(text))
+
+
 def contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -46,17 +51,19 @@ def contamination(
     item_text: str = "text",
     window: int = 13,
     broadcast_windows: int = BROADCAST_WINDOWS,
+    keys: bool = False,
 ) -> DataFrame:
     """One row per document: ``id``, ``n_words``, ``n_hit`` and ``items``.
 
     ``n_hit`` counts the words inside any occurrence of a window; ``items`` holds the benchmark
     items with occurring windows, as sorted strings.  A null or empty text has no words.  Items
     without words are ignored; an item with a null id marks words but isn't listed.  Repeated
-    rows each come back; null ids stay; other columns are ignored.
+    rows each come back; null ids stay; other columns are ignored.  With ``keys`` there is also
+    ``text_key``, which tells texts under one id apart.
     """
     windows = written(benchmark_windows(benchmark, item, item_text, window).withColumn("number", F.monotonically_increasing_id()), "windows")
     parts = max(1, -(-windows.count() // broadcast_windows))
-    held = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("row"), plain_words(text).alias("held"))
+    held = documents.select(F.col(id).alias("id"), text_key(text).alias("row"), plain_words(text).alias("held"))
 
     # The rarest word of each window, over all documents, and its place there.
     vocabulary = windows.select(F.explode("words").alias("word")).distinct()
@@ -97,5 +104,6 @@ def contamination(
         F.count("n_words").alias("copies"), F.max("n_words").cast("long").alias("n_words"), F.collect_set("span").alias("spans"), F.collect_set("item").alias("items"))
     return by_document.select(
         F.col("id").alias(id), "n_words", covered.alias("n_hit"), F.array_sort("items").alias("items"),
+        *([F.col("row").alias("text_key")] if keys else []),
         F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
     ).drop("copy")

@@ -22,3 +22,11 @@ def test_one_of_each_keeps_all_that_resemble_nothing(spark):
     assert kept.columns == frame(spark, []).columns
     expected = alone + [(6, words("E")), (8, words("f")), (None, words("g"))]
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
+
+
+def test_only_contaminated_texts_go(spark, tmp_path):
+    spark.createDataFrame([(1, words("q", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, words("a")), (None, None), (5, words("b")), (5, words("b")), (6, words("c"))]
+    held = [(None, words("q", 20)), (5, words("q", 20)), (5, words("q", 20)), (7, words("q", 30))]
+    kept = corpus_pipeline.uncontaminated(spark, frame(spark, clean + held), str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(clean)
