@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kerbside.llm import chats, contamination, neighbours, packing, quality, repeated_passages, similar_sets, token_files, tokens, warc
+from kerbside.llm import alignment, byte_pairs, chats, contamination, neighbours, packing, quality, repeated_passages, similar_sets, token_files, tokens, warc
+from kerbside.llm.tables import written
 from kerbside.sources.tables import read_table
 
 OVER_LIMIT = 1024
@@ -97,3 +98,20 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def contaminated():
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common their pairs are."""
+    matched = alignment.aligned(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = written(matched.withColumn("groups_sha256", digest).drop("groups"), "token-alignment")
+    return alignment.with_counts(stored)
+
+
+def text_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes they decode to."""
+    encode, decode = byte_pairs.byte_pair_functions(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = read_table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))

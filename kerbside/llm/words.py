@@ -135,3 +135,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(every[a : b - size + 1])
         else:
             yield windows(found.hash[a:b], b - a) if b > a else np.zeros(0, np.uint64)
+
+
+def array_slices(texts: pa.Array, most: int = SLICE_BYTES, rows: int = 1024) -> Iterator[pa.Array]:
+    """``texts`` in runs of at most ``rows`` texts that hold about ``most`` bytes."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    for part in slices(iter([batch]), "text", most):
+        for a in range(0, part.num_rows, rows):
+            yield part.column(0).slice(a, rows)
