@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kerbside.llm import alignment, byte_pairs, chats, contamination, neighbours, packing, quality, repeated_passages, similar_sets, token_files, tokens, warc
+from kerbside.llm import alignment, byte_pairs, chats, contamination, neighbours, packing, quality, repeated_passages, similar_sets, token_files, tokens, warc, whitening
 from kerbside.llm.tables import written
 from kerbside.sources.tables import read_table
 
@@ -115,3 +115,14 @@ def text_ids(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 16 directions that the vectors differ in most, with how good the whitening is."""
+    vectors = read_table(spark, root, "embeddings")
+    model = whitening.learn_whitening(vectors)
+    placed = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained if model else [])).cast("array<double>")
+    return placed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(model.error if model else 0.0).alias("identity_error"))
