@@ -31,6 +31,8 @@ from kerbside.llm.words import slices
 from kerbside.sources.storage import new_run_dir
 
 _HEAD, _TAIL = 12, 4  # bytes before and after a sequence
+# A task reads files of about this many bytes, or fewer where that keeps all cores busy.
+TASK_BYTES = 128 << 20
 _READ_BYTES = 8 << 20
 
 
@@ -124,5 +126,7 @@ def read_tokens(files: DataFrame, id_type: str = "long") -> DataFrame:
                     ids = index["id"].slice(a, b - a).combine_chunks()
                     yield pa.RecordBatch.from_arrays([ids, pa.array(starts[a:b]), pa.array(counts[a:b]), pa.array(tokens, pa.binary())], ["id", "start", "n_tokens", "tokens"])
 
-    # files are alike in size: deal them out one by one
-    return placed.repartition(F.col("part")).mapInArrow(read, f"id {id_type}, start long, n_tokens long, tokens binary")
+    # Files are alike in size.  Rows that name them are few and small, so Spark is told how many tasks to read them in.
+    size = files.agg(F.count("*").alias("files"), F.sum(F.col("tokens") * F.col("width")).alias("bytes")).first()
+    tasks = min(size["files"], max(files.sparkSession.sparkContext.defaultParallelism, (size["bytes"] or 0) // TASK_BYTES))
+    return placed.repartition(max(tasks, 1)).mapInArrow(read, f"id {id_type}, start long, n_tokens long, tokens binary")

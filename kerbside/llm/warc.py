@@ -232,4 +232,6 @@ def read_captures(index: DataFrame, wanted: DataFrame, id: str = "page_id", url:
         yield pa.RecordBatch.from_pylist(found, kind)
 
     asked = wanted.select(F.col(id).cast("string").alias("id"), F.col(url).alias("url"))
-    return asked.mapInArrow(route, "part int, key string").distinct().repartitionByRange("part", "key").mapInArrow(read, _RECORD)
+    # keys are small beside the captures they stand for, so Spark is told how many tasks to read in
+    tasks = max(len(parts), index.sparkSession.sparkContext.defaultParallelism)
+    return asked.mapInArrow(route, "part int, key string").distinct().repartitionByRange(tasks, "part", "key").mapInArrow(read, _RECORD)
