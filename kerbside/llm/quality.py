@@ -9,15 +9,15 @@ every task, which compares each document with all of them, block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
-from kerbside.llm.words import slices, text_bytes, words
+from kerbside.llm.words import array_slices, slices, text_bytes, words
 
 FEATURES = 2048
 # How strongly repetition counts beside the latent vector, whose length is 1.
@@ -82,7 +82,12 @@ def learn(
     text scores 0.
     """
     known = labels.where(F.col(id).isNotNull() & F.col(label).isin(0, 1)).groupBy(id).agg(F.min(label).alias("label"))
-    ranked = known.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id), id)))
+    known = known.withColumn("draw", F.pmod(F.xxhash64(id), F.lit(1 << 30)))
+    # of a large class, only draws low enough for about twice the wanted number are ranked
+    drawn = F.lit(False)
+    for row in known.groupBy("label").count().collect():
+        drawn |= (F.col("label") == row["label"]) & (F.col("draw") <= 2 * per_class * (1 << 30) // row["count"])
+    ranked = known.where(drawn).withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw", id)))
     chosen = ranked.where(F.col("place") <= per_class).select(F.col(id).alias("known"), "label")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,23 +137,24 @@ def vote(model: Neighbours, texts: pa.Array, nearest: int, sharpness: float) ->
     return np.clip(out, 0, 1)
 
 
-def quality_scores(
-    documents: DataFrame, model: Neighbours, id: str = "doc_id", text: str = "text", nearest: int = 15, sharpness: float = 16.0,
-    carry: list[str] | None = None,
-) -> DataFrame:
-    """``id``, the columns in ``carry``, and ``score`` from 0 to 1 (higher: better) for every whole text.
+def scorer(spark: SparkSession, model: Neighbours, nearest: int = 15, sharpness: float = 16.0) -> Callable[[str], Column]:
+    """A column function: the score of a text column, from 0 to 1 (higher: better).
 
-    Null texts and texts of under three bytes resemble nothing and score 0.  Every row comes
-    back, whatever its id; other columns are ignored.
+    Only the text goes to Python, and only the score comes back.  Null texts and texts of under
+    three bytes resemble nothing and score 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    columns = [id, *(carry or [])]
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
-            found = vote(shared.value, part.column(len(columns)), nearest, sharpness)
-            yield pa.RecordBatch.from_arrays([*part.columns[: len(columns)], pa.array(found)], [*columns, "_score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(vote(shared.value, part, nearest, sharpness) for part in array_slices(texts))]))
 
-    chosen = documents.select(*columns, F.col(text).alias("_text"))
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns)
-    return chosen.mapInArrow(score, f"{schema}, _score double").withColumnRenamed("_score", "score")
+    return score
+
+
+def quality_scores(documents: DataFrame, model: Neighbours, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``score`` (see ``scorer``) for every whole text.
+
+    Every row comes back, whatever its id; other columns are ignored.
+    """
+    return documents.select(id, scorer(documents.sparkSession, model)(text).alias("score"))
