@@ -91,19 +91,8 @@ def key_summary(sessions: DataFrame) -> DataFrame:
     )
 
 
-def refresh(
-    state: TrackingState,
-    new_snapshots: DataFrame,
-    log: DataFrame,
-    settings: Settings = DEFAULT_SETTINGS,
-    points: DataFrame | None = None,
-) -> TrackingState:
-    """The tracking state after ``new_snapshots`` joined ``log`` (which already holds them).
-
-    Only the touched keys' snapshots from their restart points are parsed again; the
-    scan of the log is narrowed to polls at or after the earliest restart point.
-    """
-    points = restart_points(state, new_snapshots) if points is None else points
+def retracked_sessions(points: DataFrame, log: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Sessions of the keys in ``points`` from their restart points on, numbered as a full rebuild numbers them."""
     # a key with no stored poll before its new ones has nothing earlier to re-read; the
     # bound comes back as a literal so the log scan can prune by it
     earliest = points.agg(F.min(F.coalesce("restart_at", "t_new"))).first()[0]
@@ -120,9 +109,25 @@ def refresh(
         tracking.align_polls(tracking.pivot_polls(arrivals.drop("restart_session"), settings)), settings
     )
     offsets = points.select(*KEY, (F.col("restart_session") - F.lit(1)).alias("_offset"))
-    sessions = sessions.transform(same_keys(offsets, KEY, "inner")).withColumn(
+    return sessions.transform(same_keys(offsets, KEY, "inner")).withColumn(
         "session_no", F.col("session_no") + F.col("_offset")
     ).drop("_offset")
+
+
+def refresh(
+    state: TrackingState,
+    new_snapshots: DataFrame,
+    log: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    points: DataFrame | None = None,
+) -> TrackingState:
+    """The tracking state after ``new_snapshots`` joined ``log`` (which already holds them).
+
+    Only the touched keys' snapshots from their restart points are parsed again; the
+    scan of the log is narrowed to polls at or after the earliest restart point.
+    """
+    points = restart_points(state, new_snapshots) if points is None else points
+    sessions = retracked_sessions(points, log, settings)
     calls = reliability.bus_calls(tracking.track_observations(sessions), settings)
 
     replaced = points.select(*KEY, "restart_session")

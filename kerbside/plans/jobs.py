@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kerbside.operators import staging, tracking
-from kerbside.operators import approximate, lookups, models, network, profiles, quality, reachability, reliability, trips
-from kerbside.plans import build, incremental, ingest
+from kerbside.operators import approximate, commutes, lookups, models, network, profiles, quality, reachability, reliability, trips
+from kerbside.plans import build, incremental, ingest, refresh
 from kerbside.plans.chain import ReliabilityChain
 from kerbside.sources import journeys, landing, reference, storage
 from kerbside.sources.tables import read_table, table_path
+from kerbside.sources.versions import Version
 
 ALIGN_COLUMNS = ["bus_stop_code", "service_no", "polled_at", "cost_0", "cost_1", "cost_2", "shift"]
 SESSION_COLUMNS = [
@@ -83,11 +84,29 @@ def headways_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
     return _chain(spark, root).schedule
 
 
-def service_trip_times(spark: SparkSession, root: str) -> DataFrame:
-    """Ride times between polled stops, from the log that polls whole routes."""
+def _rides(spark: SparkSession, root: str) -> tuple[DataFrame, ReliabilityChain]:
+    """Single rides between polled stops, and the chain over the log that polls whole routes."""
     c = ReliabilityChain(read_table(spark, root, "route_snapshots"), read_table(spark, root, "reference_records"))
     observations = storage.checkpointed(c.observations)
-    return trips.service_trip_times(c.arrivals, observations, reliability.bus_calls(observations, c.settings), c.routes)
+    return trips.service_trip_times(c.arrivals, observations, reliability.bus_calls(observations, c.settings), c.routes), c
+
+
+def service_trip_times(spark: SparkSession, root: str) -> DataFrame:
+    """Ride times between polled stops."""
+    return _rides(spark, root)[0]
+
+
+def compare_commute_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Each commuter's alternative routes, replayed on the buses that really ran."""
+    rides, c = _rides(spark, root)
+    lines = journeys.journey_lines(read_table(spark, root, "journey_files"), c.routes)
+    return commutes.compare_commute_routes(lines, rides, c.snapshots, c.settings)
+
+
+def delay_build_up(spark: SparkSession, root: str) -> DataFrame:
+    """Where along its route each service loses time."""
+    rides, c = _rides(spark, root)
+    return commutes.delay_build_up(rides, c.routes, c.snapshots, c.settings)
 
 
 def outcome_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -364,6 +383,33 @@ def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
     return incremental.refresh_in_place(spark, f"{run}/state", appended, log).calls
 
 
+def _refreshed(spark: SparkSession, root: str, job: str, names: list[str]) -> tuple[Version, Version]:
+    """Tables built from the stored log, before and after the landed responses were appended and taken in."""
+    log, run = _log_over(spark, root, job)
+    tables = refresh.ReliabilityTables(spark, f"{run}/tables", read_table(spark, root, "reference_records"))
+    tables.build(log.read(), names)
+    before = tables.tables.current()
+    appended = log.append(landing.read_poll_responses(read_table(spark, root, "poll_landing")), "landing-1")
+    tables.refresh(appended, log.read())
+    return before, tables.tables.current()
+
+
+def refresh_reliability_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Bring five stored tables up to date with the landed responses; how many rows of each changed."""
+    names = [refresh.OBSERVATIONS, refresh.CALLS, refresh.PREDICTIONS, refresh.HEADWAYS, refresh.DAILY]
+    return refresh.changes(*_refreshed(spark, root, "refresh_reliability_tables", names[1:]), names)
+
+
+def refresh_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Graded predictions, kept current without grading the whole history again."""
+    return _refreshed(spark, root, "refresh_predictions", [refresh.PREDICTIONS])[1].read(refresh.PREDICTIONS)
+
+
+def refresh_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Headways against the timetable, kept current without a rebuild."""
+    return _refreshed(spark, root, "refresh_headways", [refresh.HEADWAYS])[1].read(refresh.HEADWAYS)
+
+
 # models
 
 

@@ -49,7 +49,9 @@ def is_json_object(body: str | Column) -> Column:
     # As the only element of an array it must stay one: text behind it, a second object or
     # single quotes would otherwise pass.
     alone = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(b).isNotNull() & (F.size(alone) == 1)
+    # As the only field of an object it must stay one too, or a bracket of its own could close the array early.
+    field = F.from_json(F.concat(F.lit('{"x":'), b, F.lit("}")), "x string", {"allowSingleQuotes": "false"})["x"]
+    return F.json_object_keys(b).isNotNull() & (F.size(alone) == 1) & field.isNotNull()
 
 
 def has_services_array(body: str | Column) -> Column:
