@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.sources import landing as L
 from kerbside.sources import reference as R
+from kerbside.sources.storage import checkpointed
 
 
 @dataclass
@@ -67,6 +68,32 @@ def ingest_poll_runs(
     return IngestResult(report, appended, quarantine_path)
 
 
+def ingest_landed_files(
+    spark: SparkSession, folder: str, listing: DataFrame, log: L.SnapshotLog, quarantine_path: str, batch_id: str
+) -> DataFrame:
+    """Load landed response files into the log; the outcome of every file.
+
+    ``listing`` has a row per file: ``file_name`` (unique under ``folder``), ``polled_at``,
+    ``bus_stop_code`` and ``landed_at``.  A file is ``rejected`` when it isn't a response with a
+    list of services, and then kept in the quarantine table with the reason; ``already_stored``
+    when the log has its stop and poll; else ``loaded``, the earliest landed one of its stop and
+    poll, or a ``repeat`` of that.  Running it again, as a batch of another name, loads nothing.
+    """
+    bodies = L.file_bodies(spark, folder).drop("changed_at")
+    files = listing.join(bodies, "file_name", "left").withColumns({"body": F.coalesce("body", F.lit("")), "http_status": F.lit(200)})
+    files = checkpointed(L.classify_responses(files))
+    valid = files.where("reason is null")
+    fresh = L.new_keys(valid, log.read()).select("file_name", F.row_number().over(
+        Window.partitionBy(*L.SNAPSHOT_KEY).orderBy("landed_at", "body", "file_name")).alias("place"))
+    outcome = (F.when(F.col("reason").isNotNull(), "rejected").when(F.col("place").isNull(), "already_stored")
+               .when(F.col("place") == 1, "loaded").otherwise("repeat"))
+    # decided before the log changes
+    told = checkpointed(files.join(fresh, "file_name", "left").withColumn("outcome", outcome))
+    L.write_quarantine(told.where("outcome = 'rejected'").select("polled_at", "bus_stop_code", "reason", "landed_at", "file_name", "body"), quarantine_path, batch_id)
+    log.append(told.where("outcome = 'loaded'").select("polled_at", "bus_stop_code", F.col("body").alias("payload"), "landed_at"), batch_id)
+    return told.select("polled_at", "bus_stop_code", "landed_at", "outcome")
+
+
 @dataclass
 class ReferenceLoad:
     summary: DataFrame

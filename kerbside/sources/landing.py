@@ -5,11 +5,10 @@ holding a ``Services`` array (an empty array counts).  Valid responses become
 snapshot rows; the others are set aside with a reason, so one bad stop never
 stops a run.
 
-The snapshot log is an immutable base table plus appended batches.  Each
-append writes one new batch partition, keyed by a batch id; rows already in the
-log are never rewritten, and re-running a batch id overwrites only that batch's
-own partition.  A key already stored always wins, so replaying a landing adds
-nothing.
+The snapshot log is a base table plus appended batches.  Each append writes one new
+batch partition, keyed by a batch id, and re-running a batch id overwrites only that
+batch's own partition.  A key already stored always wins, so replaying a landing adds
+nothing.  Compaction gathers the batches by date.
 """
 
 from __future__ import annotations
@@ -20,11 +19,21 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import wall_clock
 from kerbside.functions.schemas import BUS_SNAPSHOTS, SERVICES_PROBE
+from kerbside.sources.versions import DAY, DatedTables
 
 SNAPSHOT_KEY = ["bus_stop_code", "polled_at"]
 SNAPSHOT_COLUMNS = ["polled_at", "bus_stop_code", "payload"]
 
 
+def file_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``body`` and ``changed_at`` of every file under a folder.  Empty files give no row.
+
+    Files are read as bytes: Spark's text reader drops line ends, and a body is stored as it came.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("body"), F.col("modificationTime").alias("changed_at"))
+
+
 def read_landed_files(spark: SparkSession, path: str, polled_at, status: int = 200) -> DataFrame:
     """Landed per-stop response files of one poll run as landing rows.
 
@@ -33,14 +42,12 @@ def read_landed_files(spark: SparkSession, path: str, polled_at, status: int = 2
     comes from the file name, and ``landed_at`` is the file's modification time.  The
     rows then go through the same validation as any landed response.
     """
-    files = spark.read.option("wholetext", True).text(path)
-    name = F.col("_metadata.file_name")
-    return files.select(
+    return file_bodies(spark, path).select(
         F.lit(polled_at).cast("timestamp").alias("polled_at"),
-        F.regexp_extract(name, r"^(.*)\.json$", 1).alias("bus_stop_code"),
+        F.regexp_extract("file_name", r"^(.*)\.json$", 1).alias("bus_stop_code"),
         F.lit(status).cast("int").alias("http_status"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "body",
+        F.col("changed_at").alias("landed_at"),
     )
 
 
@@ -117,53 +124,91 @@ def new_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 class SnapshotLog:
-    """An append-only snapshot log: an immutable base table plus appended batches.
+    """A snapshot log: a base table plus appended batches, gathered by date now and then.
 
-    ``base`` is a Parquet table of (polled_at, bus_stop_code, payload); ``deltas`` is
-    a folder this log owns, partitioned by ``batch`` and ``poll_date``.
+    ``base`` is a Parquet table of (polled_at, bus_stop_code, payload); ``deltas`` is a folder
+    this log owns, partitioned by ``batch`` and ``poll_date``.  Once compacted, the log no
+    longer reads ``base``: its rows lie beside ``deltas``, split by date, and later batches go
+    to a new folder of their own.
     """
 
     def __init__(self, spark: SparkSession, base: str | None, deltas: str):
         self.spark = spark
         self.base = base
-        self.deltas = deltas
-        self._ensure_deltas()
+        self.first_deltas = deltas
+        self.by_date = DatedTables(spark, f"{deltas}-by-date")
+        self._ensure_deltas(self.deltas)
+
+    @property
+    def deltas(self) -> str:
+        """The folder for batches since the last compaction."""
+        return self._deltas_of(self.by_date.current().number)
+
+    def _deltas_of(self, compactions: int) -> str:
+        return f"{self.first_deltas}-{compactions}" if compactions else self.first_deltas
 
-    def _ensure_deltas(self) -> None:
+    def _ensure_deltas(self, folder: str) -> None:
         empty = self.spark.createDataFrame([], BUS_SNAPSHOTS).select(
             *SNAPSHOT_COLUMNS, F.lit("").alias("batch"), F.lit(None).cast("date").alias("poll_date")
         )
         try:
-            self.spark.read.parquet(self.deltas).limit(0).collect()
+            self.spark.read.parquet(folder).limit(0).collect()
         except AnalysisException as missing:
             if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            empty.write.mode("append").partitionBy("batch", "poll_date").parquet(self.deltas)
+            empty.write.mode("append").partitionBy("batch", "poll_date").parquet(folder)
 
-    def _delta_rows(self) -> DataFrame:
+    def _delta_rows(self, folder: str | None = None) -> DataFrame:
         return self.spark.read.schema(
             "polled_at timestamp, bus_stop_code string, payload string, batch string, poll_date date"
-        ).parquet(self.deltas)
+        ).parquet(folder or self.deltas)
 
     def read(self, exclude_batch: str | None = None, since=None) -> DataFrame:
         """Every stored row (base and appended batches), optionally only polls at or after ``since``.
 
-        ``since`` prunes the appended batches by their ``poll_date`` partitions and the base
-        table by Parquet statistics.
+        ``since`` prunes the appended batches and the dates of a compacted log by folder, and
+        the base table by Parquet statistics.
         """
-        d = self._delta_rows()
+        version = self.by_date.current()  # read once, so that rows and batches belong together
+        d = self._delta_rows(self._deltas_of(version.number))
         if exclude_batch is not None:
             d = d.where(F.col("batch") != F.lit(exclude_batch))
-        base = self.spark.read.schema(BUS_SNAPSHOTS).parquet(self.base) if self.base else None
+        days = None
         if since is not None:
             bound = F.lit(since).cast("timestamp")
-            d = d.where((F.col("poll_date") >= F.to_date(wall_clock(bound, 0))) & (F.col("polled_at") >= bound))
-            base = base.where(F.col("polled_at") >= bound) if base is not None else None
+            day = F.to_date(wall_clock(bound, 0))
+            d = d.where((F.col("poll_date") >= day) & (F.col("polled_at") >= bound))
+            if version.number:
+                first = self.spark.range(1).select(day.cast("string")).first()[0]
+                days = {x for x in version.days("snapshots") if x >= first}
+        if version.number:
+            base = version.read("snapshots", days)
+        else:
+            base = self.spark.read.schema(BUS_SNAPSHOTS).parquet(self.base) if self.base else None
         rows = d.select(*SNAPSHOT_COLUMNS)
         if base is not None:
+            base = base.where(F.col("polled_at") >= bound) if since is not None else base
             rows = base.select(*SNAPSHOT_COLUMNS).unionByName(rows)
         return rows
 
+    def compact(self) -> set[str]:
+        """Gather the rows of every date with new batches, and return those dates.
+
+        Readers see the old files until the new ones are complete.  A log without new batches
+        stays as it is.  No batch may be appended meanwhile.
+        """
+        version = self.by_date.current()
+        dated = self.read().withColumn(DAY, F.to_date(wall_clock("polled_at", 0)))
+        changed = dated if not version.number else self._delta_rows().select(F.col("poll_date").alias(DAY))
+        days = {str(day) for (day,) in changed.select(DAY).distinct().collect()}
+        if days:
+            # neighbouring polls share files, as many as their size asks for, whatever the date
+            rows = dated.where(F.col(DAY).cast("string").isin(days)).repartitionByRange("polled_at", "bus_stop_code")
+            version.replace("snapshots", rows.sortWithinPartitions("polled_at", "bus_stop_code"), days)
+            self._ensure_deltas(self._deltas_of(version.number + 1))
+            version.commit()
+        return days
+
     def batch(self, batch_id: str) -> DataFrame:
         return self._delta_rows().where(F.col("batch") == F.lit(batch_id)).select(*SNAPSHOT_COLUMNS)
 
@@ -190,6 +235,13 @@ class SnapshotLog:
         return self.batch(batch_id)
 
 
+def log_dates(snapshots: DataFrame) -> DataFrame:
+    """What a log holds per UTC date: snapshots, poll runs, stops and characters of payload."""
+    return snapshots.groupBy(F.to_date(wall_clock("polled_at", 0)).alias("log_date")).agg(
+        F.count("*").alias("n_snapshots"), F.countDistinct("polled_at").alias("n_runs"), F.countDistinct("bus_stop_code").alias("n_stops"),
+        F.sum(F.length("payload")).alias("payload_chars"))
+
+
 def write_quarantine(rejected: DataFrame, path: str, batch_id: str) -> None:
     """Keep rejected responses, with their reason, in a table of their own.
 
