@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from kerbside.llm.tokens import _AS_BYTE, REMEMBERED, loaded, pieces, spelled
+from kerbside.llm.tokens import _AS_BYTE, loaded, pieces, spelled
 from kerbside.llm.words import array_slices
 
 # Steps that each piece of a merge takes.
 STEPS = 256
+# Parts of texts that a worker remembers per vocabulary before it starts anew.
+REMEMBERED = 300_000
 _SPACE = "▁"
 _WORDS = re.compile(" +[^ ]*")
 

@@ -14,20 +14,22 @@ import base64
 import heapq
 import re
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from kerbside.llm.tokens import BYTE_LEVEL_PATTERN, REMEMBERED, loaded
-from kerbside.llm.words import array_slices
+from kerbside.llm.tokens import BYTE_LEVEL_PATTERN, loaded
+from kerbside.llm.words import slices
 
 # A part of n bytes takes up to n rounds over its whole row, so longer parts go through a heap.
 LONGEST_ROW = 256
 # Rows of one matrix, which bounds its size.
 ROWS = 1 << 14
+# Parts of texts that a worker remembers before it starts anew.
+REMEMBERED = 400_000
 _NO_PAIR = np.iinfo(np.int32).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -213,49 +215,45 @@ class Splitter:
 
 
 class Encoder:
-    """Whole texts to token ids and back; remembers the parts it has merged."""
+    """Texts to token ids and back; remembers the parts it has merged, up to a bounded number."""
 
     def __init__(self, ranks: dict[bytes, int], patterns: list[str]):
         self.vocabulary, self.known, self.parts = Vocabulary(ranks), {}, Splitter(patterns)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        found = []
-        for some in array_slices(texts):
-            parted = [self.parts(text or "") for text in some.to_pylist()]
-            fresh = {part for parts in parted for part in parts if part not in self.known}
-            if len(self.known) + len(fresh) > REMEMBERED:
-                self.known, fresh = {}, set().union(*parted)
-            spelled = {part.encode(): part for part in fresh}
-            self.known.update((spelled[part], ids) for part, ids in self.vocabulary.encode(spelled).items())
-            found += [b"".join(map(self.known.__getitem__, parts)) for parts in parted]
-        return pa.array(found, pa.binary())
-
-
-def decoded(ids: pa.Array, spellings: dict[int, bytes]) -> pa.Array:
-    """The bytes of each row's tokens, one after another."""
-    return pa.array([b"".join(map(spellings.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.binary())
-
-
-def byte_pair_functions(spark: SparkSession, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions ``encode`` (text to ids) and ``decode`` (ids to bytes) of a vocabulary.
-
-    Ids are binary: little-endian numbers of four bytes, one after another, as the ``tiktoken``
-    library gives them for the whole text without special tokens.  Null and empty texts have no
-    tokens, and no tokens decode to no bytes.  An id outside the vocabulary is an error.
+        parted = [self.parts(text or "") for text in texts.to_pylist()]
+        fresh = {part for parts in parted for part in parts if part not in self.known}
+        if len(self.known) + len(fresh) > REMEMBERED:
+            self.known, fresh = {}, set().union(*parted)
+        spelled = {part.encode(): part for part in fresh}
+        self.known.update((spelled[part], ids) for part, ids in self.vocabulary.encode(spelled).items())
+        return pa.array([b"".join(map(self.known.__getitem__, parts)) for parts in parted], pa.binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        token = self.vocabulary.bytes.__getitem__
+        return pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.binary())
+
+
+def encode_texts(
+    documents: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text", pattern: str = BYTE_LEVEL_PATTERN, decoded: bool = False
+) -> DataFrame:
+    """``id`` and ``ids`` of every whole text: its tokens, as little-endian numbers of four bytes.
+
+    The ids are those of the ``tiktoken`` library without special tokens.  With ``decoded`` there
+    is also the column ``decoded``: the bytes that the ids stand for, looked up again.  Null and
+    empty texts have no tokens.  Rows, null and repeated ids stay as they are; other columns are
+    ignored.
     """
     with open(ranks_file, "rb") as file:
-        text = file.read()
-    shared = spark.sparkContext.broadcast((text, [split_pattern(pattern, last) for last in Splitter.LASTS]))
-    spellings = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(text).items()})
+        shared = documents.sparkSession.sparkContext.broadcast((file.read(), [split_pattern(pattern, last) for last in Splitter.LASTS]))
+    names = [id, "ids", "decoded"] if decoded else [id, "ids"]
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, patterns = shared.value
-        return loaded(("byte pairs", hash(ranks), *map(hash, patterns)), lambda: Encoder(read_ranks(ranks), patterns)).encode(texts)
-
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return decoded(ids, spellings.value)
+        encoder = loaded(("byte pairs", hash(ranks), *map(hash, patterns)), lambda: Encoder(read_ranks(ranks), patterns))
+        for part in slices(batches, "text"):
+            ids = encoder.encode(part.column(1))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, *([encoder.decode(ids)] if decoded else [])], names)
 
-    # otherwise Spark would encode again for each column that uses the ids
-    return encode.asNondeterministic(), decode
+    schema = ", ".join([f"`{id}` {documents.schema[id].dataType.simpleString()}", *(f"{name} binary" for name in names[1:])])
+    return documents.select(F.col(id), F.col(text).alias("text")).mapInArrow(encode, schema)

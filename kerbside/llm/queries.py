@@ -110,11 +110,10 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def text_ids(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes they decode to."""
-    encode, decode = byte_pairs.byte_pair_functions(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    encoded = byte_pairs.encode_texts(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), decoded=True)
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -29,14 +29,15 @@ def test_encoding_is_that_of_the_library(spark):
     with open(path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encode, decode = byte_pairs.byte_pair_functions(spark, path)
-    rows = spark.createDataFrame([(text, i, "x") for i, text in enumerate(texts(3000))], "text string, ids long, other string")
-    found = rows.withColumn("ids", encode("text")).withColumn("other", decode("ids")).collect()
-    assert len(found) == len(texts(3000))
+    written = texts(3000)
+    rows = spark.createDataFrame([(text, i, "x") for i, text in enumerate(written)], "text string, doc_id long, ids string")
+    found = byte_pairs.encode_texts(rows, path, decoded=True).collect()
+    assert sorted(row.doc_id for row in found) == list(range(len(written)))
     for row in found:
-        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
-        assert bytes(row.other) == (row.text or "").encode()
-    assert rows.limit(0).select(encode("text")).count() == 0
+        text = written[row.doc_id]
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text or "")
+        assert bytes(row.decoded) == (text or "").encode()
+    assert byte_pairs.encode_texts(rows.limit(0), path).count() == 0
 
 
 def test_long_parts_merge_as_short_ones_do(monkeypatch):
