@@ -66,18 +66,19 @@ def walk(ends_a: np.ndarray, ends_b: np.ndarray, steps: int = STEPS) -> Walk:
     # one entry before each list stands for the start, one behind it for what is never reached
     far = np.iinfo(np.int64).max
     a, b = np.concatenate([[0], ends_a, [far]]), np.concatenate([[0], ends_b, [far]])
-    shape = (len(starts), steps)
+    shape = (steps, len(starts))
     at_a, at_b = np.empty(shape, np.int32), np.empty(shape, np.int32)
     takes_a, overlaps, closes = np.empty(shape, bool), np.empty(shape, bool), np.empty(shape, bool)
     for step in range(steps):  # all pieces at once
         end_a, end_b = a[i + 1], b[j + 1]
         take = end_a <= end_b
-        at_a[:, step], at_b[:, step], takes_a[:, step] = i, j, take
-        overlaps[:, step] = (a[i] < end_b) & (b[j] < end_a)
-        closes[:, step] = ~take & (a[i] == end_b)
+        start_a = a[i]
+        at_a[step], at_b[step], takes_a[step] = i, j, take
+        overlaps[step] = (start_a < end_b) & (b[j] < end_a)
+        closes[step] = ~take & (start_a == end_b)
         # past the end, pieces stand still
         i, j = np.minimum(i + take, len(ends_a)), np.minimum(j + ~take, len(ends_b))
-    at_a, at_b, takes_a, overlaps, closes = (x.reshape(-1)[:total] for x in (at_a, at_b, takes_a, overlaps, closes))
+    at_a, at_b, takes_a, overlaps, closes = (x.T.reshape(-1)[:total] for x in (at_a, at_b, takes_a, overlaps, closes))
     closed = np.cumsum(closes) - closes
     return Walk(at_a[overlaps], at_b[overlaps], closed[takes_a], closed[~takes_a])
 
