@@ -9,6 +9,8 @@ one request at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,14 +97,27 @@ def _rides_from(pairs: DataFrame, positions: DataFrame, end: str, alias: str) ->
     return pairs.join(p, end, "inner")
 
 
+def asked_once(requests: DataFrame, question: list[str], answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``answer`` to each distinct question, handed to every request that asks it.
+
+    However often one question is asked, its answer is worked out once.
+    """
+    first = requests.groupBy(*question).agg(F.min("request_id").alias("request_id"))
+    answers = answer(first)
+    asked = requests.join(first.withColumnRenamed("request_id", "_first"), question).select("request_id", "_first")
+    return asked.join(answers.withColumnRenamed("request_id", "_first"), "_first").select(*answers.columns)
+
+
 def direct_services(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """For each two-stop explore request, the routes riding from the first stop to the second.
 
     Joins are anchored on the request's two stops, so the work is the routes through
     those stops, never all pairs of stops on a route.
     """
-    pairs = explore_pair_requests(requests)
-    positions = stop_positions(routes)
+    return asked_once(explore_pair_requests(requests), ["from_stop", "to_stop"], lambda pairs: _direct(pairs, stop_positions(routes)))
+
+
+def _direct(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     start = _rides_from(pairs, positions, "from_stop", "from_position")
     finish = _rides_from(pairs.select("request_id", "to_stop"), positions, "to_stop", "to_position")
     rides = start.join(finish, ["request_id", "service_no", "direction"], "inner").where(
@@ -122,8 +137,10 @@ def one_transfer_connections(requests: DataFrame, routes: DataFrame) -> DataFram
     expands the routes through one of the request's stops, then the two meet on
     (request, transfer stop).
     """
-    pairs = explore_pair_requests(requests)
-    positions = stop_positions(routes)
+    return asked_once(explore_pair_requests(requests), ["from_stop", "to_stop"], lambda pairs: _one_transfer(pairs, stop_positions(routes)))
+
+
+def _one_transfer(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     out_of = _rides_from(pairs.select("request_id", "from_stop"), positions, "from_stop", "board")
     first = out_of.join(
         positions.select(
@@ -180,7 +197,10 @@ def search_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     substrings; each term probes the index with its rarest substring (which every
     match must contain), and only those candidates are tested with ``contains``.
     """
-    terms = find_requests(requests)
+    return asked_once(find_requests(requests), ["term"], lambda terms: _matching_stops(terms, stops))
+
+
+def _matching_stops(terms: DataFrame, stops: DataFrame) -> DataFrame:
     # identical stop rows collapse to one with a count, and are repeated on output
     distinct_stops = stops.groupBy("bus_stop_code", "stop_name", "road_name").agg(F.count(F.lit(1)).alias("_copies"))
     texts = distinct_stops.select(

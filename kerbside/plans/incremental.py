@@ -97,7 +97,7 @@ def retracked_sessions(points: DataFrame, log: DataFrame, settings: Settings = D
     # bound comes back as a literal so the log scan can prune by it
     earliest = points.agg(F.min(F.coalesce("restart_at", "t_new"))).first()[0]
     stops = points.select("bus_stop_code").distinct()
-    window = log.where(F.col("polled_at") >= F.lit(earliest)).join(stops, "bus_stop_code", "left_semi")
+    window = log.where(F.col("polled_at") >= F.lit(earliest)).transform(same_keys(stops, ["bus_stop_code"], "left_semi"))
     arrivals = (
         staging.flatten_arrivals(window, staging.TRACKING_COLUMNS)
         .transform(same_keys(points, KEY, "inner"))
@@ -183,7 +183,8 @@ def write_partitioned_state(state: TrackingState, path: str) -> None:
 
 def _stored(spark, path: str, name: str) -> DataFrame:
     """Sessions or calls as stored, without the empty rows that stand for emptied dates."""
-    return spark.read.parquet(f"{path}/{name}").where(F.col("bus_stop_code").isNotNull())
+    when = {"sessions": "polled_at", "calls": "first_seen_at"}[name]
+    return spark.read.parquet(f"{path}/{name}").where(F.col(when).isNotNull())
 
 
 def read_partitioned_state(spark, path: str) -> TrackingState:

@@ -127,11 +127,12 @@ def reliability_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_stops(spark: SparkSession, root: str) -> DataFrame:
     c = _chain(spark, root)
-    # one timestamp comes back, so only the last day's snapshots are read and parsed
+    # One timestamp comes back, so only recent snapshots are read and parsed.  A calendar day can be shorter than
+    # the 24 hours that count as recent, hence two.
     newest = c.snapshots.agg(F.max("polled_at")).first()[0]
     if newest is None:
         return c.dim_stops
-    recent = c.snapshots.where(F.col("polled_at") > F.lit(newest) - F.expr("interval 1 day"))
+    recent = c.snapshots.where(F.col("polled_at") > F.lit(newest) - F.expr("interval 2 days"))
     return network.dim_stops(c.stops, c.routes, staging.flatten_arrivals(recent), c.snapshots, as_of=newest)
 
 

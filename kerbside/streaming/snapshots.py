@@ -16,6 +16,7 @@ still appended when its key is new.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,24 +68,20 @@ class SnapshotStream:
         self.track_calls = track_calls
         self.settings = settings
 
-    def _has_state(self) -> bool:
+    def _holds(self, path: str, condition: str = "true") -> bool:
+        """Whether a table is there with matching rows.  Any failure but a missing table is raised."""
         try:
-            self.spark.read.parquet(f"{self.state_root}/calls").limit(1).collect()
-            return True
-        except Exception:
+            return not self.spark.read.parquet(path).where(condition).isEmpty()
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     def prepare(self) -> None:
         """Stage and track the base log once, before the first micro-batch."""
-        if self.stage:
-            try:
-                self.spark.read.parquet(self.staged).where(F.col("batch") == "base").limit(1).collect()
-                staged_base = True
-            except Exception:
-                staged_base = False
-            if not staged_base:
-                _write_batch_partition(staging.flatten_arrivals(self.log.read()), self.staged, "base")
-        if self.track_calls and not self._has_state():
+        if self.stage and not self._holds(self.staged, "batch = 'base'"):
+            _write_batch_partition(staging.flatten_arrivals(self.log.read()), self.staged, "base")
+        if self.track_calls and not self._holds(f"{self.state_root}/calls"):
             incremental.write_partitioned_state(incremental.full_state(self.log.read(), self.settings), self.state_root)
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
