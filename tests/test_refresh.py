@@ -1,13 +1,14 @@
 """Stored tables that are refreshed in place equal a full rebuild, and readers see whole versions."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from framecompare import assert_same_rows, rows_of_spark
 from kerbside.operators import profiles
-from kerbside.plans import refresh
+from kerbside.plans import jobs, refresh
 from kerbside.plans.chain import ReliabilityChain
 from kerbside.sources import storage
 from kerbside.sources.tables import read_table
@@ -59,3 +60,15 @@ def test_changes_count_repeated_rows(spark):
     assert tables.current().days("t").keys() == {"2026-03-01", "2026-03-02", "2026-03-04"}
     assert [tuple(r) for r in refresh.changes(old, tables.current(), ["t"]).collect()] == [("t", 5, 3, 2, 2)]
     assert refresh.changed_days(rows([("x", None, 1), ("y", 1.0, 2)]), rows([("x", None, 1), ("y", 1.0, 2), ("y", 1.0, 2)])) == {"2026-03-02"}
+
+
+def test_report_counts_rows_as_two_rebuilds_differ(spark, tables_small):
+    """Every row of both rebuilds, counted one by one."""
+    reference = read_table(spark, tables_small, "reference_records")
+    states = [rebuilt(log, reference) for log in (read_table(spark, tables_small, "bus_snapshots"), storage.checkpointed(jobs.append_snapshots(spark, tables_small)))]
+    expected = set()
+    for name in states[0]:
+        old, new = (Counter(rows_of_spark(state[name])) for state in states)
+        kept = (old & new).total()
+        expected.add((name, new.total(), kept, new.total() - kept, old.total() - kept))
+    assert {tuple(row) for row in jobs.refresh_reliability_tables(spark, tables_small).collect()} == expected
