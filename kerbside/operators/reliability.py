@@ -18,6 +18,7 @@ from kerbside.functions.columns import (
 )
 from kerbside.operators import chunked
 from kerbside.settings import DEFAULT_SETTINGS, Settings
+from kerbside.sources.storage import checkpointed
 
 KEY = ["bus_stop_code", "service_no"]
 CALL_KEY = ["bus_stop_code", "service_no", "session_no", "bus_index"]
@@ -139,6 +140,21 @@ VANISH_RECOVERY_COLUMNS = [
 ]
 
 
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    """Of possible matches ``m`` per call, one each, so that none goes to two calls.
+
+    Every call asks for its least match, and a match takes the call whose ``turn`` is first.
+    Calls that were turned down ask for their next match, until none is.
+    """
+    while True:
+        asked = pairs.withColumn("asks", F.col("m") == F.min("m").over(Window.partitionBy("call_id")))
+        first = F.min(F.when(F.col("asks"), F.col("turn"))).over(Window.partitionBy("m.recovered_call_id"))
+        asked = checkpointed(asked.withColumn("refused", F.col("asks") & (F.col("turn") != first)))
+        if asked.where("refused").isEmpty():
+            return asked.where("asks").select("call_id", "m")
+        pairs = asked.where(~F.col("refused")).select("call_id", "turn", "m")
+
+
 def vanish_recovery(
     observations: DataFrame, calls: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -149,8 +165,9 @@ def vanish_recovery(
     vanished call is the call of the same stop, service and session that is first seen
     after the vanished call's last sighting with a first ETA within
     ``recovery_tolerance_us`` of the vanished call's last ETA; the earliest such call
-    wins (then the lower bus index).  Unmatched vanished calls are kept with
-    ``is_recovered`` false.
+    wins (then the lower bus index).  One bus cannot be two, so a later call recovers one
+    vanished call at most: the one last seen first (then the lower bus index) chooses first.
+    Unmatched vanished calls are kept with ``is_recovered`` false.
 
     Candidates are joined on stop, service, session and an ETA bucket one tolerance
     wide, each vanished call probing its own bucket and the two beside it, so a call
@@ -176,20 +193,17 @@ def vanish_recovery(
     vanished = calls.where(F.col("outcome") == F.lit("vanished")).select(
         "call_id", *CALL_KEY, "last_seen_at", "last_eta",
     )
+    turn = F.struct("last_seen_at", "bus_index", "call_id").alias("turn")
     probes = vanished.where(F.col("last_eta").isNotNull()).select(
-        "call_id", *KEY, "session_no", "last_seen_at", "last_eta",
+        "call_id", *KEY, "session_no", "last_seen_at", "last_eta", turn,
         F.explode(F.sequence(bucket_of("last_eta") - 1, bucket_of("last_eta") + 1)).alias("_bucket"),
     )
     near = F.abs(micros_between("first_eta", "last_eta")) <= F.lit(tol)
     pairs = probes.join(candidates, [*KEY, "session_no", "_bucket"]).where(
         (F.col("reappeared_at") > F.col("last_seen_at")) & near
     )
-    best = pairs.groupBy("call_id").agg(
-        F.min_by(
-            F.struct("recovered_call_id", "recovered_bus_index", "reappeared_at", "first_eta", "last_eta"),
-            F.struct("reappeared_at", "recovered_bus_index"),
-        ).alias("m")
-    )
+    match = F.struct("reappeared_at", "recovered_bus_index", "recovered_call_id", "first_eta", "last_eta").alias("m")
+    best = _one_to_one(pairs.select("call_id", "turn", match))
     return vanished.join(best, "call_id", "left").select(
         "call_id", *CALL_KEY, "last_seen_at", "last_eta",
         F.col("m").isNotNull().alias("is_recovered"),

@@ -55,6 +55,18 @@ def test_hand_built_sessions(spark):
     assert not got["N"].is_recovered
 
 
+def test_a_later_call_recovers_one_vanished_call(spark):
+    # P, Q and R all fit X best; P was lost first, so Q goes on to Y, and nothing is left for R
+    table = [("P", 1, _t(1)), ("Q", 2, _t(2)), ("R", 3, _t(3))]
+    calls = [(c, "1", "7", 1, i, seen, _t(20), "vanished") for c, i, seen in table]
+    seen = [(c, "1", "7", 1, i, _t(0), _t(20)) for c, i, _ in table] + [("X", "1", "7", 1, 4, _t(5), _t(20)), ("Y", "1", "7", 1, 5, _t(6), _t(20))]
+    keys = "call_id string, bus_stop_code string, service_no string, session_no long, bus_index long"
+    out = reliability.vanish_recovery(
+        spark.createDataFrame(seen, f"{keys}, polled_at timestamp, eta timestamp"),
+        spark.createDataFrame(calls, f"{keys}, last_seen_at timestamp, last_eta timestamp, outcome string"))
+    assert {r.call_id: r.recovered_call_id for r in out.collect()} == {"P": "X", "Q": "Y", "R": None}
+
+
 def test_matches_brute_force_over_the_tables(spark, tables_small):
     chain = ReliabilityChain.from_tables(spark, tables_small)
     out = {r.call_id: r for r in reliability.vanish_recovery(chain.observations, chain.calls).collect()}
@@ -70,17 +82,18 @@ def test_matches_brute_force_over_the_tables(spark, tables_small):
     by_session = {}
     for f in firsts:
         by_session.setdefault((f.bus_stop_code, f.service_no, f.session_no), []).append(f)
-    n_recovered = 0
-    for v in vanished:
+    n_recovered, taken = 0, set()
+    for v in sorted(vanished, key=lambda c: (c.last_seen_at, c.bus_index, c.call_id)):
         pool = [
             f for f in by_session.get((v.bus_stop_code, v.service_no, v.session_no), [])
             if v.last_eta is not None and f.eta is not None
-            and f.seen > v.last_seen_at and abs(f.eta - v.last_eta) <= tol
+            and f.seen > v.last_seen_at and abs(f.eta - v.last_eta) <= tol and f.call_id not in taken
         ]
         best = min(pool, key=lambda f: (f.seen, f.bus_index), default=None)
         row = out[v.call_id]
         assert row.is_recovered == (best is not None), v.call_id
         if best is not None:
             n_recovered += 1
+            taken.add(best.call_id)
             assert (row.recovered_call_id, row.reappeared_at) == (best.call_id, best.seen), v.call_id
     assert len(vanished) > 0 and n_recovered > 0
