@@ -16,10 +16,15 @@ The summary has one row per key and chunk, so its own window over a key is
 small however large the key is, and joining it back moves only the summary.
 The results equal the unsplit windows exactly.
 
+``_chunk`` is a struct of the key's columns and the slice's number, never null as
+a whole.  Rows are dealt out by it once (``deal``); windows and joins use it alone,
+with plain equality, which for structs also holds between null fields.  So a bus
+without a service number keeps its place and no row is shuffled again.
+
 Both helpers read their input twice (the rows and their summary), so they
 first materialise it once with a reliable checkpoint in the shared checkpoint
 folder; otherwise each read would recompute everything upstream.  The
-checkpoint keeps the input's partitioning, so no extra exchange follows.
+checkpoint keeps the input's partitioning and order, so no extra exchange follows.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.storage import checkpointed
+from kerbside.sources.storage import checkpointed_in_place
 
 CHUNK = "_chunk"
 
@@ -46,13 +51,24 @@ def same_keys(right: DataFrame, keys: list[str], how: str = "inner") -> Callable
     return lambda left: left.join(named, condition, how).drop(*[f"_same_{k}" for k in keys])
 
 
-def chunk_of(ts: str | Column, chunk_us: int) -> Column:
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(chunk_us)).cast("long")
+def deal(df: DataFrame, keys: list[str], ts: str, chunk_us: int) -> DataFrame:
+    """``df`` with ``_chunk``, partitioned by it.
+
+    The number of partitions is stated, so that Spark doesn't join small ones: it would then
+    no longer know that a later join can keep the rows where they are.
+    """
+    number = F.floor(F.unix_micros(ts) / F.lit(chunk_us)).cast("long").alias("number")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(CHUNK, F.struct(*keys, number)).repartition(partitions, CHUNK)
+
+
+def _chunk_window(order: list[str]):
+    return Window.partitionBy(CHUNK).orderBy(*order)
 
 
-def _chunk_window(keys: list[str], order: list[str]):
-    return Window.partitionBy(*keys, CHUNK).orderBy(*order)
+def _across(keys: list[str]):
+    """A key's chunks in order, over their summary."""
+    return Window.partitionBy(*[F.col(CHUNK)[k] for k in keys]).orderBy(F.col(CHUNK)["number"])
 
 
 def neighbours(
@@ -60,11 +76,11 @@ def neighbours(
 ) -> DataFrame:
     """Add ``lag`` columns (out name -> source) and ``lead`` columns across chunk boundaries.
 
-    ``order`` columns must be non-null and unique within a key; ``df`` carries ``_chunk``,
-    which must not decrease along ``order``.
+    ``order`` columns must be non-null and unique within a key; ``df`` comes from ``deal``
+    with the same keys, by a time that doesn't decrease along ``order``.
     """
-    df = checkpointed(df)
-    w = _chunk_window(keys, order)
+    df = checkpointed_in_place(df)
+    w = _chunk_window(order)
     first = order[0]
     local = df.select(
         "*",
@@ -74,17 +90,17 @@ def neighbours(
         *[F.lead(src).over(w).alias(f"_lead_{out}") for out, src in leads.items()],
     )
     ordering = F.struct(*order)
-    summary = df.groupBy(*keys, CHUNK).agg(
+    summary = df.groupBy(CHUNK).agg(
         *[F.max_by(src, ordering).alias(f"_last_{out}") for out, src in lags.items()],
         *[F.min_by(src, ordering).alias(f"_first_{out}") for out, src in leads.items()],
     )
-    across = Window.partitionBy(*keys).orderBy(CHUNK)
+    across = _across(keys)
     carry = summary.select(
-        *keys, CHUNK,
+        CHUNK,
         *[F.lag(f"_last_{out}").over(across).alias(f"_carry_lag_{out}") for out in lags],
         *[F.lead(f"_first_{out}").over(across).alias(f"_carry_lead_{out}") for out in leads],
     )
-    joined = local.transform(same_keys(carry, [*keys, CHUNK]))
+    joined = local.join(carry, CHUNK)
     return joined.select(
         *df.columns,
         *[F.when(F.col("_is_first"), F.col(f"_carry_lag_{out}")).otherwise(F.col(f"_lag_{out}")).alias(out)
@@ -112,30 +128,30 @@ def running(
     """
     marked = marked or {}
     if materialize:
-        df = checkpointed(df)
-    w = _chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        df = checkpointed_in_place(df)
+    w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select("*", *[F.sum(e).over(w).alias(f"_ls_{out}") for out, e in sums.items()])
     local = local.select(
         "*",
         *[F.max(F.when(cond, F.col(f"_ls_{name}"))).over(w).alias(f"_lm_{out}") for out, (name, cond) in marked.items()],
     )
-    summary = local.groupBy(*keys, CHUNK).agg(
+    summary = local.groupBy(CHUNK).agg(
         *[F.sum(e).alias(f"_cs_{out}") for out, e in sums.items()],
         *[F.max(F.when(cond, F.col(f"_ls_{name}"))).alias(f"_cm_{out}") for out, (name, cond) in marked.items()],
     )
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        *keys, CHUNK,
+        CHUNK,
         *[f"_cm_{out}" for out in marked],
         *[F.coalesce(F.sum(f"_cs_{out}").over(before), F.lit(0)).alias(f"_off_{out}") for out in sums],
     )
     carried = offsets.select(
-        *keys, CHUNK,
+        CHUNK,
         *[f"_off_{out}" for out in sums],
         *[F.max(F.col(f"_cm_{out}") + F.col(f"_off_{name}")).over(before).alias(f"_cmax_{out}")
           for out, (name, _) in marked.items()],
     )
-    joined = local.transform(same_keys(carried, [*keys, CHUNK]))
+    joined = local.join(carried, CHUNK)
     return joined.select(
         *df.columns,
         *[(F.col(f"_ls_{out}") + F.col(f"_off_{out}")).alias(out) for out in sums],

@@ -175,7 +175,7 @@ def poll_gaps(snapshots: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
     """Per stop: polls, share within the on-time gap of the previous poll, longest gap."""
     polls = snapshots.select("bus_stop_code", "polled_at").distinct()
     if settings.window_chunk_us:
-        polls = polls.withColumn(chunked.CHUNK, chunked.chunk_of("polled_at", settings.window_chunk_us))
+        polls = chunked.deal(polls, ["bus_stop_code"], "polled_at", settings.window_chunk_us)
         prev = chunked.neighbours(polls, ["bus_stop_code"], ["polled_at"], {"_prev": "polled_at"}, {})
     else:
         w = Window.partitionBy("bus_stop_code").orderBy("polled_at")

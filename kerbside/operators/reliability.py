@@ -123,9 +123,8 @@ ARRIVAL_ORDER = ["arrived_at", "bus_index"]
 def _session_neighbours(df: DataFrame, lags: dict, leads: dict, settings: Settings) -> DataFrame:
     """lag / lead within a session in arrival order, split into time chunks when configured."""
     if settings.window_chunk_us:
-        chunkd = df.withColumn(chunked.CHUNK, chunked.chunk_of("arrived_at", settings.window_chunk_us))
-        chunkd = chunkd.repartition(*SESSION_KEY, chunked.CHUNK)
-        return chunked.neighbours(chunkd, SESSION_KEY, ARRIVAL_ORDER, lags, leads).drop(chunked.CHUNK)
+        dealt = chunked.deal(df, SESSION_KEY, "arrived_at", settings.window_chunk_us)
+        return chunked.neighbours(dealt, SESSION_KEY, ARRIVAL_ORDER, lags, leads).drop(chunked.CHUNK)
     w = Window.partitionBy(*SESSION_KEY).orderBy(*ARRIVAL_ORDER)
     return df.select(
         "*",

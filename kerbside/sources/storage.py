@@ -9,6 +9,8 @@ to a fresh sub-folder, so a job never overwrites a path its own plan reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def _planned_ahead(spark: SparkSession) -> Iterator[None]:
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def checkpointed_in_place(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for rows that are already partitioned as later steps need them.
+
+    Spark only remembers how checkpointed rows are partitioned and sorted if it planned them
+    ahead; after an adaptive run it would shuffle them again.
+    """
+    with _planned_ahead(df.sparkSession):
+        return checkpointed(df)
