@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kerbside.operators import staging, tracking
-from kerbside.operators import approximate, commutes, lookups, models, network, profiles, quality, reachability, reliability, trips
+from kerbside.operators import approximate, buses, commutes, lookups, models, network, profiles, quality, reachability, reliability, timetable, trips
 from kerbside.plans import build, incremental, ingest, refresh
 from kerbside.plans.chain import ReliabilityChain
-from kerbside.sources import journeys, landing, reference, storage
+from kerbside.sources import journeys, landing, reference, reference_history, storage
 from kerbside.sources.tables import read_table, table_path
 from kerbside.sources.versions import Version
 
@@ -109,6 +109,39 @@ def delay_build_up(spark: SparkSession, root: str) -> DataFrame:
     return commutes.delay_build_up(rides, c.routes, c.snapshots, c.settings)
 
 
+def follow_buses(spark: SparkSession, root: str) -> DataFrame:
+    """Each bus of the log that polls whole routes, from its first stop on."""
+    rides, c = _rides(spark, root)
+    return buses.follow_buses(storage.checkpointed(rides), c.routes)
+
+
+def find_bunching_spots(spark: SparkSession, root: str) -> DataFrame:
+    """Where along their routes buses catch up with each other, and where they draw apart."""
+    rides, c = _rides(spark, root)
+    return buses.find_bunching_spots(buses.follow_buses(storage.checkpointed(rides), c.routes), c.routes, c.settings)
+
+
+def trace_ghosts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each bus that vanished at one stop turned up further along its route."""
+    c = ReliabilityChain(read_table(spark, root, "route_snapshots"), read_table(spark, root, "reference_records"))
+    observations = storage.checkpointed(c.observations)
+    calls = storage.checkpointed(reliability.bus_calls(observations, c.settings))
+    return buses.trace_ghosts(c.arrivals, observations, calls, c.routes)
+
+
+def check_first_last_buses(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the day's first and last bus came at each polled stop, and how late."""
+    c = _chain(spark, root)
+    return timetable.check_first_last_buses(c.snapshots, c.reference, c.calls, c.settings)
+
+
+def keep_reference_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the stored and the newly downloaded network records, with the time it held."""
+    return reference_history.keep_reference_history(
+        spark, read_table(spark, root, "reference_records"), read_table(spark, root, "reference_pages"),
+        f"{storage.new_run_dir(spark, 'reference_history')}/table")
+
+
 def outcome_rates(spark: SparkSession, root: str) -> DataFrame:
     return reliability.outcome_rates(_chain(spark, root).calls)
 
