@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kerbside.operators import staging, tracking
-from kerbside.operators import approximate, buses, commutes, lookups, models, network, profiles, quality, reachability, reliability, timetable, trips
+from kerbside.operators import approximate, buses, commutes, fastest, lookups, models, network, profiles, quality, reachability, reliability, timetable, trips
 from kerbside.plans import build, incremental, ingest, refresh
 from kerbside.plans.chain import ReliabilityChain
 from kerbside.sources import journeys, landing, reference, reference_history, storage
@@ -103,6 +103,13 @@ def compare_commute_routes(spark: SparkSession, root: str) -> DataFrame:
     return commutes.compare_commute_routes(lines, rides, c.snapshots, c.settings)
 
 
+def find_fastest_commutes(spark: SparkSession, root: str) -> DataFrame:
+    """How soon each commuter could have got there on the buses that really ran."""
+    rides, c = _rides(spark, root)
+    lines = journeys.journey_lines(read_table(spark, root, "journey_files"), c.routes)
+    return fastest.find_fastest_commutes(lines, rides, c.snapshots, c.settings)
+
+
 def delay_build_up(spark: SparkSession, root: str) -> DataFrame:
     """Where along its route each service loses time."""
     rides, c = _rides(spark, root)
