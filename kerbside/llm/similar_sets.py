@@ -4,9 +4,12 @@ Two documents link when their sets of word shingles are similar enough.  Every l
 found, exactly, without listing the pairs of a group of copies:
 
 1. Equal sets merge into one, named by its fingerprint, so exact copies cost one set.
-2. Shingles are ordered by rarity, from a table of document frequencies over all documents
-   that has a fixed number of slots.  Similar sets must share one of their rarest few
-   shingles and be of like size; chains over those shared shingles form clusters.
+2. Hashes are cut into ranges, about as many as similar sets of that size may differ in
+   shingles.  So similar sets hold exactly the same shingles in one range at least, while texts
+   that only share common phrases hardly ever do, however many documents there are.  Ranges are
+   ordered by their rarest shingle, from a table of document frequencies over all documents
+   that has a fixed number of slots, and only the first few are compared.  Chains over equal
+   ranges of sets of like size form clusters.
 3. Each cluster's texts meet in one search unit.  A unit keeps an inverted list of sets per
    shingle.  For each set it merges the short lists, counts how often each candidate occurs,
    and probes the long lists only for candidates that can still reach the required overlap
@@ -96,22 +99,48 @@ def of_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).mapInArrow(held, rows.schema)
 
 
+def telling_parts(shingles: np.ndarray, ranks: np.ndarray, keep: Fraction) -> np.ndarray:
+    """Fingerprints of parts of a sorted set; every set that is similar enough has one of them too.
+
+    Similar sets differ in at most ``apart`` shingles, so in at most as many parts.  If each
+    lists one part more, in an order that all sets agree on, they list a common one.
+    """
+    n, num, den = len(shingles), keep.numerator, keep.denominator
+    # rarity first, then the shingle's own bits: one number that sorts the same everywhere
+    rarity = ranks[_slot(shingles)].astype(np.uint64) << np.uint64(56) | (shingles >> np.uint64(8))
+    if 4 * num < 3 * den:  # too many differences for parts of several shingles
+        first = n - -(-num * n // den) + 1
+        return np.partition(rarity, first - 1)[:first]
+    apart = n * (den - num) // num
+    mixed, found = mix(shingles), []
+    # Sets are parted alike from one power of two to the next; a set near the next is parted both ways.
+    for level in range(n.bit_length(), (n * den // num).bit_length() + 1):
+        n_parts = 5 * (((1 << level) - 1) * (den - num) // num + 1) // 4
+        part = (shingles >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        names = np.add.reduceat(mixed, begin)
+        if len(begin) > apart + 1:
+            names = names[np.argpartition(np.minimum.reduceat(rarity, begin), apart)[: apart + 1]]
+        elif len(begin) <= apart:  # empty parts come last
+            empty = np.setdiff1d(np.arange(n_parts, dtype=np.uint64), part)
+            names = np.append(names, empty[: apart + 1 - len(begin)])
+        found.append(mix(names + np.uint64(level)))
+    return np.concatenate(found)
+
+
 def _describe(size: int, keep: Fraction, ranks) -> Callable:
-    """Per row: the set's size and fingerprint, and the rarest shingles a similar set must touch."""
+    """Per row: the set's size and fingerprint, and the parts of which a similar set must have one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            n, ids, rare = [], [], []
+            n, ids, parts = [], [], []
             for s in shingle_sets(part.column(1), size):
                 n.append(len(s))
                 ids.append(set_id(s) if len(s) else None)
-                first = len(s) - -(-keep.numerator * len(s) // keep.denominator) + 1 if len(s) else 0
-                # rarity first, then the shingle's own bits: one number that sorts the same everywhere
-                keys = ranks.value[_slot(s)].astype(np.uint64) << np.uint64(56) | (s >> np.uint64(8))
-                rare.append((np.partition(keys, first - 1)[:first] if first else keys).view(np.int64))
+                parts.append((telling_parts(s, ranks.value, keep) if len(s) else s).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["id", "row", "n_shingles", "set_id", "rarest"],
+                [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+                ["id", "row", "n_shingles", "set_id", "parts"],
             )
 
     return describe
@@ -214,16 +243,16 @@ def near_duplicates(
     keep = Fraction(str(similarity))
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), row_key(id, text).alias("row"))
     ranks = spark.sparkContext.broadcast(shingle_ranks(rows, "text", shingle_words))
-    schema = f"id {documents.schema[id].dataType.simpleString()}, row long, n_shingles long, set_id long, rarest array<long>"
+    schema = f"id {documents.schema[id].dataType.simpleString()}, row long, n_shingles long, set_id long, parts array<long>"
     sets = written(rows.mapInArrow(_describe(shingle_words, keep, ranks), schema), "shingle-sets")
 
     # One row stands for each distinct set.
     kinds = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest")
+        F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("parts").alias("parts")
     )
-    # Sets that hold a rare shingle, by size: neighbours of like size may be similar.
-    shared = kinds.select("set_id", "row", "n", F.explode("rarest").alias("shingle")).selectExpr(
-        "set_id", "n", "lag(struct(set_id, n)) over (partition by shingle order by n, set_id) as smaller"
+    # Sets that have a part in common, by size: neighbours of like size may be similar.
+    shared = kinds.select("set_id", "row", "n", F.explode("parts").alias("part")).selectExpr(
+        "set_id", "n", "lag(struct(set_id, n)) over (partition by part order by n, set_id) as smaller"
     ).where(F.col("smaller.n") * keep.denominator >= F.col("n") * keep.numerator)
     clusters = components(shared.select("set_id", "smaller.set_id"))
     member = written(

@@ -73,6 +73,20 @@ def test_linked_sets_against_all_pairs():
     assert [found.get(i, i) for i in range(80)] == up
 
 
+def test_only_similar_sets_share_telling_parts():
+    # As with very many documents, the table tells nothing about rarity.
+    random, ranks, keep = np.random.default_rng(5), np.zeros(1 << similar_sets.SLOT_BITS, np.uint8), similar_sets.Fraction(9, 10)
+    draw = lambda n: random.integers(0, 1 << 64, n, dtype=np.uint64)
+    parts = lambda *found: set(similar_sets.telling_parts(np.unique(np.concatenate(found)), ranks, keep).tolist())
+    alike = 0
+    for n in range(10, 300):
+        text, phrases = draw(n), draw(n // 4)
+        assert parts(text) & parts(text[n // 10:])
+        assert parts(text) & parts(text, draw(n // 9))
+        alike += bool(parts(phrases, draw(n)) & parts(phrases, draw(n)))
+    assert alike < 29  # a tenth of the pairs that only share phrases
+
+
 def test_contamination(spark, documents, nothing):
     items = [(1, " ".join(f"p{i}" for i in range(10, 30))), (2, "two words"), (3, None), (4, "w5 w6"), (None, "ONE")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
