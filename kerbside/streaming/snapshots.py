@@ -104,11 +104,13 @@ class SnapshotStream:
             incremental.refresh_in_place(self.spark, self.state_root, appended, self.log, self.settings)
         classified.unpersist()
 
-    def start(self, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+    def start(self, available_now: bool = True, batch_bytes: int = 1 << 30) -> StreamingQuery:
+        """Start the stream.  A micro-batch takes whole files of up to ``batch_bytes``.
+
+        Every micro-batch refreshes recent calls, so many small landed files share one.
+        """
         self.prepare()
-        reader = self.spark.readStream.schema(POLL_LANDING)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(POLL_LANDING).option("maxBytesPerTrigger", batch_bytes)
         stream = reader.parquet(self.landing)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
