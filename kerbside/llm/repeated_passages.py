@@ -27,6 +27,8 @@ from kerbside.llm.tables import written
 from kerbside.llm.words import mix, slices, text_bytes, windows, words
 
 ROUNDS = 6
+# Rounds hold many arrays of a slice's words at once, so slices are small.
+_SLICE_BYTES = 1 << 20
 _PAIR, _RUN = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xD1342543DE82EF95)
 
 
@@ -116,7 +118,7 @@ def remove_repeated(
         F.xxhash64(F.col(id), F.col(text)).alias("row"), F.struct(*columns).alias("carried"), F.col(text).alias("text"))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             found = words(part.column(1))
             name, of, low, high = recompress(found.hash, found.first)
             inside = (high - low < window) & (low >= found.first[of]) & (high < found.first[of + 1])
@@ -152,7 +154,7 @@ def remove_repeated(
         return np.flatnonzero(whole & ~ranges(part.column(part.schema.get_field_index("unique")), first))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             found = words(part.column(part.schema.get_field_index("text")))
             start = open_windows(part, found.first)
             if not len(start):
@@ -166,7 +168,7 @@ def remove_repeated(
             })
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             texts = part.column(part.schema.get_field_index("text"))
             first = words(texts).first
             repeated = np.zeros(first[-1] + 1, np.int64)
