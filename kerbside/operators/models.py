@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import local_hour, micros_between
 from kerbside.settings import DEFAULT_SETTINGS, Settings
+from kerbside.sources.storage import checkpointed
 
 CALL_KEY = ["bus_stop_code", "service_no", "session_no", "bus_index"]
 # Share of the history, by poll time, that the models learn from.
@@ -175,7 +176,8 @@ def ghost_risk_model(observations: DataFrame, calls: DataFrame, settings: Settin
     Vanished buses are the rare class, so training rows are weighted inversely to
     their class frequency.
     """
-    rows = ghost_features(observations, calls, settings)
+    # splitting, weighing, indexing, fitting and scoring each read the features
+    rows = checkpointed(ghost_features(observations, calls, settings))
     train, test = split_by_call(rows, "last_seen_at", settings)
     rate = train.select(F.avg("vanished")).scalar()
     weighted = train.withColumn(
