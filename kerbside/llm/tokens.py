@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from kerbside.llm.words import slices
 
-# Pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+# Latest pieces a worker remembers, and as many from before; longer pieces are rare and large.
+REMEMBERED = 100_000
+REMEMBERED_LENGTH = 256
 _SPACE = r" \t\n\r\x0b\x0c"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # White space beyond ASCII's usual six: its neighbours may belong together, so such texts stay whole.
@@ -35,16 +36,21 @@ _AS_BYTE = {written: byte for byte, written in _AS_TEXT.items()}
 
 
 class Remembered(dict):
-    """What a function gave for each piece so far; forgets all once it holds too many."""
+    """What a function gave for the latest pieces.  Those that keep coming stay, however many others pass by."""
 
     def __init__(self, work: Callable, most: int = REMEMBERED):
         super().__init__()
-        self.work, self.most = work, most
+        self.work, self.most, self.before = work, most, {}
 
     def __missing__(self, piece):
         if len(self) >= self.most:
+            self.before = dict(self)
             self.clear()
-        found = self[piece] = self.work(piece)
+        found = self.before.get(piece)
+        if found is None:
+            found = self.work(piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = found
         return found
 
 

@@ -123,6 +123,16 @@ def test_tokens_and_record_files(documents, nothing):
     assert token_files.read_tokens(token_files.write_tokens(nothing, f"{folder}/word_bpe_49k.json", end_id=2)).count() == 0
 
 
+def test_remembered_pieces_are_few_and_the_common_ones():
+    asked = []
+    known = tokens.Remembered(lambda piece: asked.append(piece) or len(piece))
+    for i in range(450_000):
+        assert known[" the"] == 4 and known[str(i)] == len(str(i))
+    assert asked.count(" the") == 1 and len(known) + len(known.before) <= 200_000
+    long = "x" * 100_000
+    assert known[long] == 100_000 and long not in known
+
+
 def test_a_damaged_record_is_found():
     record = bytearray(token_files.framed(b"abcdef"))
     assert token_files.unframed(bytes(record)) == b"abcdef"
